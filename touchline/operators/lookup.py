@@ -1,0 +1,21 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables above this many rows are joined by shuffle instead of broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Larger tables are left to
+    a shuffle join (adaptive execution may still broadcast them when the
+    measured size turns out small).
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
