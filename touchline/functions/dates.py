@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SLASH4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_SLASH2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_SLASH4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_SLASH2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _iso(year: Column, month: Column, day: Column) -> Column:

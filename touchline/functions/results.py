@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def goals_of(text: Column) -> Column:
     """Integer goals when the text is only decimal digits, else null (``NA``, empty, null)."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def result_of(text: Column) -> Column:

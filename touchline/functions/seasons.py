@@ -25,7 +25,7 @@ def _year(two_digits: Column) -> Column:
 
 def season_label(code: Column) -> Column:
     """``2223`` -> ``2022-2023``; two-digit years 50-99 are 19xx.  Other codes pass through."""
-    four_digits = code.rlike(r"^[0-9]{4}$")
+    four_digits = code.rlike(r"^[0-9]{4}\z")
     label = F.concat(_year(F.substring(code, 1, 2)), F.lit("-"), _year(F.substring(code, 3, 2)))
     return F.when(four_digits, label).otherwise(code)
 

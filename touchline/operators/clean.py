@@ -240,3 +240,156 @@ def validate_season_files(files: DataFrame, rows: DataFrame) -> DataFrame:
         .join(seen, "source_file", "left")
         .withColumn("has_lines", F.coalesce("has_lines", F.lit(False)))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the cleaning queries return, used by the
+# tests to check the Spark plans.  Tables are views named as the landed tables.
+
+LATEST_LINES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY loaded_at DESC) AS rn
+  FROM result_rows
+) WHERE rn = 1
+"""
+
+SEASON_LABEL_SQL = """
+CASE WHEN regexp_full_match({code}, '[0-9]{{4}}') THEN
+  (CASE WHEN CAST(substr({code}, 1, 2) AS INT) >= 50 THEN '19' ELSE '20' END) || substr({code}, 1, 2) || '-' ||
+  (CASE WHEN CAST(substr({code}, 3, 2) AS INT) >= 50 THEN '19' ELSE '20' END) || substr({code}, 3, 2)
+ELSE {code} END
+"""
+
+MATCH_DATE_SQL = """
+CASE
+  WHEN regexp_full_match({raw}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN TRY_CAST(
+    split_part({raw}, '/', 3) || '-' || lpad(split_part({raw}, '/', 2), 2, '0') || '-' || lpad(split_part({raw}, '/', 1), 2, '0') AS DATE)
+  WHEN regexp_full_match({raw}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') THEN TRY_CAST(
+    (CASE WHEN CAST(split_part({raw}, '/', 3) AS INT) >= 50 THEN '19' ELSE '20' END) || split_part({raw}, '/', 3)
+    || '-' || lpad(split_part({raw}, '/', 2), 2, '0') || '-' || lpad(split_part({raw}, '/', 1), 2, '0') AS DATE)
+  WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({raw} AS DATE)
+END
+"""
+
+TYPED_LINES_SQL = f"""
+SELECT source_file, line_no, loaded_at, HomeTeam, AwayTeam, "Date",
+  regexp_extract(source_file, 'landing/([^/]*)/([^/]*)/', 2) AS league,
+  {SEASON_LABEL_SQL.format(code="regexp_extract(source_file, 'landing/([^/]*)/([^/]*)/', 1)")} AS season,
+  {MATCH_DATE_SQL.format(raw='"Date"')} AS match_date,
+  CASE WHEN regexp_full_match(coalesce(FTHG, HG), '[0-9]+') THEN TRY_CAST(coalesce(FTHG, HG) AS INTEGER) END AS home_goals,
+  CASE WHEN regexp_full_match(coalesce(FTAG, AG), '[0-9]+') THEN TRY_CAST(coalesce(FTAG, AG) AS INTEGER) END AS away_goals,
+  CASE WHEN coalesce(FTR, Res) IN ('H', 'D', 'A') THEN coalesce(FTR, Res) END AS result
+FROM ({LATEST_LINES_SQL}) l
+"""
+
+CLEAN_MATCHES_SQL = f"""
+WITH t AS ({TYPED_LINES_SQL}),
+al AS (SELECT DISTINCT league, alias, team FROM team_aliases)
+SELECT t.source_file, t.line_no,
+  ('0x' || substr(md5(t.source_file || ':' || CAST(t.line_no AS VARCHAR)), 1, 15))::BIGINT AS match_id,
+  t.loaded_at, t.league, t.season, t.match_date,
+  coalesce(ah.team, t.HomeTeam) AS home_team, coalesce(aa.team, t.AwayTeam) AS away_team,
+  t.home_goals, t.away_goals, t.result
+FROM t
+LEFT JOIN al ah ON ah.league = t.league AND ah.alias = t.HomeTeam
+LEFT JOIN al aa ON aa.league = t.league AND aa.alias = t.AwayTeam
+WHERE t.home_goals IS NOT NULL AND t.away_goals IS NOT NULL AND t.result IS NOT NULL
+"""
+
+INCOMPLETE_LINES_SQL = f"""
+SELECT source_file, line_no, loaded_at,
+  CASE WHEN home_goals IS NULL OR away_goals IS NULL THEN 'goals' ELSE 'result' END AS reason,
+  HomeTeam AS raw
+FROM ({TYPED_LINES_SQL}) t
+WHERE home_goals IS NULL OR away_goals IS NULL OR result IS NULL
+"""
+
+PARSE_MATCH_DATES_SQL = f"""
+SELECT source_file, line_no, "Date" AS raw, d AS match_date,
+  CASE WHEN d IS NULL THEN NULL
+       WHEN regexp_full_match("Date", '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN 'd/m/yyyy'
+       WHEN regexp_full_match("Date", '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') THEN 'd/m/yy'
+       ELSE 'yyyy-mm-dd' END AS format
+FROM (SELECT *, {MATCH_DATE_SQL.format(raw='"Date"')} AS d FROM ({LATEST_LINES_SQL}) l)
+"""
+
+STANDARDIZE_RESULT_COLUMNS_SQL = f"""
+SELECT source_file, line_no, home_goals, away_goals, result, layout,
+  home_goals IS NOT NULL AND away_goals IS NOT NULL AND result IS NOT NULL AS complete
+FROM (
+  SELECT source_file, line_no,
+    CASE WHEN regexp_full_match(coalesce(FTHG, HG), '[0-9]+') THEN TRY_CAST(coalesce(FTHG, HG) AS INTEGER) END AS home_goals,
+    CASE WHEN regexp_full_match(coalesce(FTAG, AG), '[0-9]+') THEN TRY_CAST(coalesce(FTAG, AG) AS INTEGER) END AS away_goals,
+    CASE WHEN coalesce(FTR, Res) IN ('H', 'D', 'A') THEN coalesce(FTR, Res) END AS result,
+    CASE WHEN FTHG IS NOT NULL OR FTAG IS NOT NULL OR FTR IS NOT NULL THEN 'main'
+         WHEN HG IS NOT NULL OR AG IS NOT NULL OR Res IS NOT NULL THEN 'other' END AS layout
+  FROM ({LATEST_LINES_SQL}) l
+)
+"""
+
+SEASON_LABELS_SQL = f"""
+SELECT source_file, season_code, season,
+  CASE WHEN strpos(season, '-') > 0
+       THEN right(split_part(season, '-', 1), 2) || right(split_part(season, '-', 2), 2)
+       ELSE season END AS code_back
+FROM (
+  SELECT source_file, season_code, {SEASON_LABEL_SQL.format(code="season_code")} AS season
+  FROM (
+    SELECT source_file, regexp_extract(source_file, 'landing/([^/]*)/', 1) AS season_code
+    FROM (SELECT source_file FROM result_rows UNION SELECT source_file FROM result_files)
+  )
+)
+"""
+
+CANONICAL_TEAM_NAMES_SQL = """
+WITH names AS (
+  SELECT DISTINCT regexp_extract(source_file, 'landing/([^/]*)/([^/]*)/', 2) AS league, raw_name
+  FROM (SELECT source_file, HomeTeam AS raw_name FROM result_rows UNION ALL SELECT source_file, AwayTeam FROM result_rows)
+  WHERE raw_name IS NOT NULL
+), al AS (SELECT DISTINCT league, alias, team FROM team_aliases)
+SELECT n.league, n.raw_name, coalesce(al.team, n.raw_name) AS canonical, al.team IS NOT NULL AS aliased
+FROM names n LEFT JOIN al ON al.league = n.league AND al.alias = n.raw_name
+"""
+
+VALIDATE_SEASON_FILES_SQL = f"""
+WITH f AS (
+  SELECT source_file, count(*) AS deliveries, arg_max(header, delivered_at) AS header,
+         arg_max(league, delivered_at) AS league, arg_max(season_code, delivered_at) AS season_code
+  FROM result_files GROUP BY source_file
+), n AS (SELECT *, list_transform(string_split(header, ','), lambda x: trim(x)) AS names FROM f)
+SELECT source_file, league, season_code,
+  {SEASON_LABEL_SQL.format(code="regexp_extract(source_file, 'landing/([^/]*)/', 1)")} AS season,
+  deliveries, header,
+  CASE WHEN list_contains(names, 'FTHG') THEN 'main' WHEN list_contains(names, 'HG') THEN 'other' END AS layout,
+  list_sort(list_filter([
+    CASE WHEN NOT list_contains(names, 'HomeTeam') THEN 'HomeTeam' END,
+    CASE WHEN NOT list_contains(names, 'AwayTeam') THEN 'AwayTeam' END,
+    CASE WHEN NOT list_contains(names, 'FTHG') AND NOT list_contains(names, 'HG') THEN 'FTHG' END,
+    CASE WHEN NOT list_contains(names, 'FTAG') AND NOT list_contains(names, 'AG') THEN 'FTAG' END,
+    CASE WHEN NOT list_contains(names, 'FTR') AND NOT list_contains(names, 'Res') THEN 'FTR' END
+  ], lambda x: x IS NOT NULL)) AS missing,
+  source_file IN (SELECT source_file FROM result_rows) AS has_lines
+FROM n
+"""
+
+RESULTS_QUALITY_REPORT_SQL = f"""
+WITH per AS (
+  SELECT source_file, count(*) AS rows, count(DISTINCT line_no) AS lines FROM result_rows GROUP BY 1
+), d AS (
+  SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM result_rows) GROUP BY 1
+), ch AS (
+  SELECT source_file, count(*) AS changed_lines FROM (
+    SELECT source_file, line_no, count(*) AS n FROM (
+      SELECT DISTINCT source_file, line_no, FTHG, FTAG, FTR, HG, AG, Res FROM result_rows) GROUP BY 1, 2
+  ) WHERE n >= 2 GROUP BY 1
+), inc AS (
+  SELECT source_file, count(*) AS incomplete_lines FROM ({INCOMPLETE_LINES_SQL}) GROUP BY 1
+), und AS (
+  SELECT source_file, count(*) FILTER (WHERE match_date IS NULL) AS undated_lines FROM ({CLEAN_MATCHES_SQL}) GROUP BY 1
+)
+SELECT per.source_file, per.rows, per.lines, per.rows - d.distinct_rows AS repeated_rows,
+  coalesce(ch.changed_lines, 0) AS changed_lines, coalesce(inc.incomplete_lines, 0) AS incomplete_lines,
+  coalesce(und.undated_lines, 0) AS undated_lines
+FROM per JOIN d USING (source_file) LEFT JOIN ch USING (source_file)
+LEFT JOIN inc USING (source_file) LEFT JOIN und USING (source_file)
+"""
