@@ -278,8 +278,10 @@ def cap_draw_probability(p: DataFrame, cap: float = 0.3) -> DataFrame:
     )
 
 
-def model_key_factors(model_name: Column) -> Column:
+def model_key_factors(model_name: Column, model_text: Column | None = None) -> Column:
     """Key-factor texts of a model prediction (rating gap, forms, confidence, model)."""
+    if model_text is None:
+        model_text = F.concat(F.lit("Prediction made using "), model_name, F.lit(" model"))
     return F.create_map(
         F.lit("rating_difference"),
         F.concat(F.lit("Rating difference: "), one_decimal(F.col("rating_diff")), F.lit(" (positive favors home team)")),
@@ -291,7 +293,7 @@ def model_key_factors(model_name: Column) -> Column:
         F.lit("prediction_confidence"),
         F.concat(F.lit("Confidence: "), percent(F.greatest("p_home", "p_draw", "p_away"))),
         F.lit("model_used"),
-        F.concat(F.lit("Prediction made using "), model_name, F.lit(" model")),
+        model_text,
     )
 
 

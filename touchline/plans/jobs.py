@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import clean, features, ratings, scoring, stats
+from touchline.operators import selection as SEL
+from touchline.operators import splits as SP
 from touchline.operators import timeline as TL
-from touchline.plans.workspace import workspace
-from touchline.schema import MATCH_COLUMNS
-from touchline.session import run_dir
-from touchline.sources.store import write_table
+from touchline.plans import modeling
+from touchline.plans.workspace import model_run, workspace
+from touchline.schema import BASE_FEATURES, MATCH_COLUMNS
+from touchline.sources.bundle import load_bundle
 from touchline.sources.tables import distinct_requests, playable_requests
 
 # ---------------------------------------------------------------- landing and cleaning
@@ -329,3 +331,169 @@ def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     req = playable_requests(ws.table("fixture_requests"))
     return features.fixture_features(req, ws.features(), ws.matches())
+
+
+# ---------------------------------------------------------------- models
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SEL.feature_correlations(workspace(spark, data_dir).features(), list(BASE_FEATURES))
+
+
+def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    corr = SEL.feature_correlations(workspace(spark, data_dir).features(), list(BASE_FEATURES))
+    return SEL.prune_correlated(corr, list(BASE_FEATURES))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.chronological_split(workspace(spark, data_dir).features())
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.stratified_split(workspace(spark, data_dir).features())
+
+
+def choose_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.choose_split(workspace(spark, data_dir).features())[0]
+
+
+def _training_rows(spark: SparkSession, data_dir: str):
+    f = workspace(spark, data_dir).features()
+    prune = prune_correlated_features(spark, data_dir)
+    dropped = {r["feature"] for r in prune.filter("dropped").select("feature").collect()}
+    kept = [c for c in BASE_FEATURES if c not in dropped]
+    _, split = SP.choose_split(f)
+    train = f.join(split.filter(F.col("split") == "train").select("source_file", "line_no"), ["source_file", "line_no"])
+    return train, kept
+
+
+def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, kept = _training_rows(spark, data_dir)
+    return SEL.binary_features(train, kept)
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, kept = _training_rows(spark, data_dir)
+    return SEL.scale_parameters(train, kept, SEL.binary_features(train, kept))
+
+
+def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, evaluate and select the outcome model; the bundle is saved when accuracy reaches 0.45."""
+    return model_run(workspace(spark, data_dir)).metrics
+
+
+def _test_predictions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    run = model_run(workspace(spark, data_dir))
+    return run.predictions.filter(F.col("model") == model).select(
+        "source_file", "line_no", "p_home", "p_draw", "p_away", "prediction"
+    )
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _test_predictions(spark, data_dir, "random_forest")
+
+
+def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _test_predictions(spark, data_dir, "gradient_boosting")
+
+
+def train_subsampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _test_predictions(spark, data_dir, "xgboost")
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.top_features(model_run(workspace(spark, data_dir)))
+
+
+def _served_bundle(spark: SparkSession, data_dir: str):
+    """The saved bundle (None when the selected model did not reach the save threshold)."""
+    run = model_run(workspace(spark, data_dir))
+    return load_bundle(spark, run.saved_to) if run.saved_to else None
+
+
+def score_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected model's probabilities for the strength-feature row of each request."""
+    run = model_run(workspace(spark, data_dir))
+    feats = scoring.strength_features(_attrs(spark, data_dir))
+    return modeling.score(run.bundle, feats, ["request_id"], run.bundle.selected).select(
+        "request_id", "p_home", "p_draw", "p_away", "prediction"
+    )
+
+
+def predict_fixtures_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History-based features of each request scored by the saved bundle's selected model."""
+    ws = workspace(spark, data_dir)
+    bundle = _served_bundle(spark, data_dir) or model_run(ws).bundle
+    req = playable_requests(ws.table("fixture_requests"))
+    feats = features.fixture_features(req, ws.features(), ws.matches())
+    scored = modeling.score(bundle, feats, ["request_id"], bundle.selected)
+    return req.select("request_id", "league", "home_team", "away_team").join(scored, "request_id").select(
+        "request_id", "league", "home_team", "away_team", "p_home", "p_draw", "p_away", "prediction",
+        F.lit(bundle.selected).alias("model_used"),
+    )
+
+
+OVERRIDE_MODEL = "Direct Probability Override"
+OVERRIDE_TEXT = "Prediction made using data override for known matchup"
+
+
+def serve_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's answers: routing, overrides, model scoring with adjustments, fallback (written table)."""
+    ws = workspace(spark, data_dir)
+    bundle = _served_bundle(spark, data_dir)
+    available = bundle.available if bundle else []
+    req = playable_requests(ws.table("fixture_requests"))
+    routed = scoring.route_models(req, available)
+    attrs = scoring.strength_features(scoring.team_attributes(routed, ws.table("team_strengths")))
+    attrs = attrs.persist()
+
+    fallback = scoring.fallback_predictions(attrs.filter(F.col("resolved") == "fallback"))
+    modelled = attrs.filter(F.col("resolved") != "fallback")
+    overrides = ws.table("prob_overrides")
+    marked = scoring.apply_overrides(modelled.withColumns({"p_home": F.lit(None).cast("double"), "p_draw": F.lit(None).cast("double"), "p_away": F.lit(None).cast("double")}), overrides)
+    overridden = marked.filter("overridden")
+    to_score = marked.filter(~F.col("overridden")).drop("p_home", "p_draw", "p_away", "prediction", "overridden")
+
+    branches = []
+    keep = [
+        "request_id", "league", "home_team", "away_team", "home_strength", "away_strength",
+        "rating_diff", "home_form", "away_form", "model_used",
+    ]
+    for name in available:
+        part = to_score.filter(F.col("resolved") == name)
+        branches.append(modeling.score(bundle, part, keep, name).drop("prediction"))
+    cols = ["request_id", "league", "home_team", "away_team"]
+    out_parts = [fallback]
+    if branches:
+        scored_all = branches[0]
+        for b in branches[1:]:
+            scored_all = scored_all.unionByName(b)
+        adjusted = scoring.cap_draw_probability(scoring.correct_upsets(scored_all))
+        out_parts.append(
+            adjusted.select(
+                *cols,
+                F.col("p_home").alias("home_win_probability"),
+                F.col("p_draw").alias("draw_probability"),
+                F.col("p_away").alias("away_win_probability"),
+                scoring.argmax_label(F.col("p_home"), F.col("p_draw"), F.col("p_away")).alias("prediction"),
+                "model_used",
+                scoring.model_key_factors(F.col("model_used")).alias("key_factors"),
+            )
+        )
+    out_parts.append(
+        overridden.select(
+            *cols,
+            F.col("p_home").alias("home_win_probability"),
+            F.col("p_draw").alias("draw_probability"),
+            F.col("p_away").alias("away_win_probability"),
+            "prediction",
+            F.lit(OVERRIDE_MODEL).alias("model_used"),
+            scoring.model_key_factors(F.lit(OVERRIDE_MODEL), F.lit(OVERRIDE_TEXT)).alias("key_factors"),
+        )
+    )
+    result = out_parts[0]
+    for p in out_parts[1:]:
+        result = result.unionByName(p)
+    written = ws._once("served_predictions", lambda: result)
+    attrs.unpersist()
+    return written

@@ -8,6 +8,8 @@ lost executor never forces a recomputation from the landed lines.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import threading
 
@@ -63,6 +65,29 @@ class Workspace:
         return self._once(name, lambda: features.build_match_features(self.matches(), parity, self.elo()))
 
 
+def model_run(ws: "Workspace", settings: dict | None = None):
+    """The training run over this folder's features: loaded if a finished one is stored, else trained.
+
+    Serving and scoring jobs use the stored run (the saved bundle) instead of
+    retraining, as a deployed service would.
+    """
+    from touchline.plans import modeling
+    from touchline.session import shared_dir
+
+    settings = settings or {}
+    key = hashlib.sha1(json.dumps([ws.data_dir, ws.stamp, settings], sort_keys=True, default=str).encode()).hexdigest()[:16]
+    with ws._lock:
+        cached = ws._tables.get(("run", key))
+        if cached is not None:
+            return cached
+        out = f"{shared_dir(ws.spark)}/touchline-models/{key}"
+        run = modeling.load_run(ws.spark, out)
+        if run is None:
+            run = modeling.train_and_select(ws.features(), out, **settings)
+        ws._tables[("run", key)] = run
+        return run
+
+
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """The cached workspace of ``data_dir`` for this session (rebuilt if the folder changed)."""
     apply_defaults(spark)
