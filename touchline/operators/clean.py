@@ -59,9 +59,17 @@ def parse_match_dates(latest: DataFrame) -> DataFrame:
     )
 
 
-def canonical_teams(df: DataFrame, aliases: DataFrame, columns=("home_team", "away_team")) -> DataFrame:
-    """Replace each name once by its canonical name where (league, alias) matches exactly."""
-    dim = bounded(distinct_aliases(aliases))
+def alias_dimension(aliases: DataFrame) -> DataFrame:
+    """The alias table once per (league, alias), marked for broadcast if its size allows."""
+    return bounded(distinct_aliases(aliases))
+
+
+def canonical_teams(df: DataFrame, aliases: DataFrame, columns=("home_team", "away_team"), prepared: bool = False) -> DataFrame:
+    """Replace each name once by its canonical name where (league, alias) matches exactly.
+
+    ``prepared`` means ``aliases`` already is an :func:`alias_dimension`.
+    """
+    dim = aliases if prepared else alias_dimension(aliases)
     out = df
     for col in columns:
         a = dim.select(

@@ -16,9 +16,11 @@ from touchline.operators import clean, features, ratings, scoring, stats
 from touchline.operators import selection as SEL
 from touchline.operators import splits as SP
 from touchline.operators import timeline as TL
+from touchline.plans import incremental as INC
 from touchline.plans import modeling
 from touchline.plans.workspace import model_run, workspace
 from touchline.schema import BASE_FEATURES, MATCH_COLUMNS
+from touchline.session import run_dir
 from touchline.sources.bundle import load_bundle
 from touchline.sources.tables import distinct_requests, playable_requests
 
@@ -497,3 +499,50 @@ def serve_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     written = ws._once("served_predictions", lambda: result)
     attrs.unpersist()
     return written
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+UPSERT_START = "2026-01-01"
+
+
+def _replay(spark: SparkSession, data_dir: str, on_batch=None) -> str:
+    """Load the clean table as of UPSERT_START, then merge one loaded_at day at a time."""
+    ws = workspace(spark, data_dir)
+    rows = ws.result_rows()
+    aliases = clean.alias_dimension(ws.table("team_aliases")).persist()
+    state = run_dir(spark, "upsert")
+    start = F.lit(UPSERT_START).cast("timestamp")
+    INC.initial_state(spark, state, rows.filter(F.col("loaded_at") < start), aliases)
+    if on_batch is not None:
+        on_batch(state, None)
+    later = rows.filter(F.col("loaded_at") >= start).withColumn("_day", F.to_date("loaded_at")).persist()
+    for day, leagues in INC.load_days(rows, UPSERT_START).items():
+        batch = later.filter(F.col("_day") == F.lit(day)).drop("_day")
+        touched = INC.merge_batch(spark, state, batch, aliases, leagues)
+        if on_batch is not None and touched:
+            on_batch(state, touched)
+    later.unpersist()
+    aliases.unpersist()
+    return state
+
+
+def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table kept current by daily merges of new and corrected lines."""
+    state = _replay(spark, data_dir)
+    return spark.read.parquet(f"{state}/clean").select(*MATCH_COLUMNS)
+
+
+def refresh_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table refreshed after every daily merge, rewriting only the touched leagues."""
+    def on_batch(state: str, touched):
+        if touched is None:
+            m = spark.read.parquet(f"{state}/clean").select(*MATCH_COLUMNS)
+            f = features.build_match_features(m).checkpoint()
+            f.write.mode("overwrite").partitionBy("league").parquet(f"{state}/features")
+        else:
+            INC.refresh_leagues(spark, f"{state}/clean", f"{state}/features", touched, features.build_match_features)
+
+    state = _replay(spark, data_dir, on_batch)
+    cols = features.build_match_features(workspace(spark, data_dir).matches()).columns
+    return spark.read.parquet(f"{state}/features").select(*cols)
