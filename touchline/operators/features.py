@@ -94,7 +94,7 @@ def raw_features(m: DataFrame, parity: bool = False, elo: DataFrame | None = Non
 
 
 def fill_features(joined: DataFrame, medians: DataFrame) -> DataFrame:
-    """Differences and flags first (null becomes 0), then the reference's fill values."""
+    """Differences and flags first (null becomes 0), then the fill values."""
     c = F.col
     rating_diff = c("home_rating") - c("away_rating")
     form_diff = c("home_form") - c("away_form")

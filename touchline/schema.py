@@ -125,7 +125,7 @@ INT_FEATURES = {
     "home_last_win", "away_last_win",
 }
 
-# Fill values of the reference model for missing features (ppg and form use the league median).
+# Fill values for missing features (ppg and form use the league median).
 FILL_CONSTANTS = {
     "home_rating": 1500.0, "away_rating": 1500.0,
     "home_avg_for": 1.5, "home_avg_against": 1.0,
