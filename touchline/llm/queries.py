@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontaminate, language, licences, mixing, quality, rules, sharding, simhash, urlfilter
+from touchline.llm import decontaminate, language, licences, mixing, quality, repeats, rules, sharding, simhash, urlfilter
 
 SHARDS = 40
 
@@ -78,3 +78,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     name = F.concat(F.when(opens, "LICENSE-").otherwise(""), F.col("doc_id").cast("string"))
     files = docs.select("doc_id", F.concat_ws("/", "source", "lang", name).alias("path"), "text")
     return licences.scan_licences(files)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings that occur earlier."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"))

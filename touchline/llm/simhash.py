@@ -77,7 +77,9 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     near, far = max_bits // 2, (max_bits + 1) // 2
     low, high = range(32), range(32, 64)
-    prints = prints.select("fingerprint").distinct()
+    # Few small rows turn into many here, so they are spread over all tasks first.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.select("fingerprint").distinct().repartition(parts)
     inner_low, inner_high = _flips(low, 0, near), _flips(high, 0, near)
     half = lambda side, mask: F.struct(F.lit(side).alias("side"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value"))
     homes = prints.select("fingerprint", F.explode(F.array(half(0, (1 << 32) - 1), half(1, _signed(((1 << 32) - 1) << 32)))).alias("h")).select("fingerprint", "h.*")
@@ -86,7 +88,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         visits.select("side", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), (F.col("flip") == 0).cast("int").alias("home"))
         .groupBy("side", "value").agg(F.count("*").alias("n"), F.max("home").alias("home")).where("n > 1 and home = 1")
     )
-    able = homes.join(met, ["side", "value"], "left_semi").select("fingerprint").distinct()
+    able = homes.join(met, ["side", "value"], "left_semi").select("fingerprint").distinct().repartition(parts)
     if max_bits % 2:
         outer = _flips(range(64), 0, near) + _flips(low, far, far) + _flips(high, far, far)
     else:
