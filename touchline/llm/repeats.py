@@ -31,7 +31,7 @@ from touchline.session import shared_dir
 LENGTH = 100
 GRAM = 32
 SHARD_BYTES = 1 << 17
-MERGE_BYTES = 1 << 20
+MERGE_BYTES = 1 << 18
 
 
 def runs_of(texts: Texts, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
@@ -89,32 +89,35 @@ def merge(symbols: np.ndarray, before: np.ndarray, shard: np.ndarray, order: np.
     """Merge the shards' transforms to ``length`` bytes: all positions in order, and marks where the common prefix is shorter."""
     last = symbols[before[order]]
     source = shard[order]
+    shards = np.split(last, np.searchsorted(source, np.arange(1, source[-1] + 1)))
     new = np.zeros(len(order), bool)
     new[:1] = True
-    row = np.arange(len(order))
+    read = np.empty_like(last)
     for _ in range(length):
-        # The next unread row of each source, in the order of the interleaving.
-        row[np.argsort(source, kind="stable")] = np.arange(len(order))
-        read = last[row]
+        # Each source's symbols in turn, where the interleaving names it.
+        for k, own in enumerate(shards):
+            read[source == k] = own
         dealt = np.argsort(read, kind="stable")
-        block = np.cumsum(new)[dealt]
+        block = np.cumsum(new, dtype=np.int32)[dealt]
         read, source = read[dealt], source[dealt]
         new = np.ones(len(order), bool)
         new[1:] = (read[1:] != read[:-1]) | (block[1:] != block[:-1]) | (read[1:] == 0)
-    row[np.argsort(source, kind="stable")] = np.arange(len(order))
-    return order[row], new
+    row = np.empty_like(order)
+    row[np.argsort(source, kind="stable")] = order
+    return row, new
 
 
 def later_starts(runs: list[bytes], place: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """The starts (run, offset) of strings that also occur at an earlier place; ``place`` has each run's (id, text, start)."""
     size = np.array([len(r) + 1 for r in runs])
     end = np.cumsum(size)
-    symbols = np.frombuffer(b"\0".join(runs) + b"\0", np.uint8).astype(np.uint16) + 1
+    # UTF-8 has no byte 255, so 0 is free to end a run.
+    symbols = np.frombuffer(b"\0".join(runs) + b"\0", np.uint8) + np.uint8(1)
     symbols[end - 1] = 0
     run = np.repeat(np.arange(len(runs)), size)
     after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
     after[end - 1], before[end - size] = end - size, end - 1
-    shard = ((end - size) // SHARD_BYTES).astype(np.uint16)[run]
+    shard = ((end - size) // max(SHARD_BYTES, -(-len(symbols) // 250))).astype(np.uint8)[run]
     at, new = merge(symbols, before, shard, transform(symbols, after, shard), length)
     block = np.cumsum(new)
     many = np.bincount(block)[block] > 1
@@ -202,8 +205,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     shared_dir(docs.sparkSession)
     text = F.col(text_col)
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.hash(text).alias("twin"), text.alias("text"), F.col(id_col).alias("shown"))
-    named = rows.select("id", "twin", "text").mapInArrow(_names, "name long, id long, twin int, start long, n long, print long, recurs boolean")
+    no_id = F.lit(-(1 << 63))
+    # Both joins below read this shuffled by the same keys, so it is shuffled once.
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.hash(text).alias("twin"), text.alias("text"))
+    named = rows.mapInArrow(_names, "name long, id long, twin int, start long, n long, print long, recurs boolean")
     by_name = Window.partitionBy("name")
     in_order = Window.partitionBy("name", "print").orderBy("id", "twin", "start")
     seen = (
@@ -212,10 +217,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where("nth > 1 or mixed or recurs").select("name", "id", "twin", "start", "n", "nth").checkpoint()
     )
     wanted = seen.where("nth = 1").distinct().groupBy("id", "twin").agg(F.collect_list(F.struct("name", "start", "n")).alias("runs"))
-    texts = rows.select("id", "twin", "text").join(wanted, ["id", "twin"])
+    texts = rows.join(wanted, ["id", "twin"])
     cut = texts.select("id", "twin", "text", "runs").mapInArrow(_cut, "name long, id long, twin int, start long, data binary")
     dealt = cut.repartition("name").sortWithinPartitions("name")
     later = dealt.mapInArrow(_compare, "id long, twin int, start long, n long").union(seen.where("nth > 1").select("id", "twin", "start", "n"))
     ranges = later.distinct().groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
     kept = F.arrow_udf(_remaining, "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string>")
-    return rows.join(ranges, ["id", "twin"], "left").select(F.col("shown").alias(id_col), kept("text", "ranges").alias("k")).select(id_col, "k.*")
+    return rows.join(ranges, ["id", "twin"], "left").select(F.nullif("id", no_id).cast(docs.schema[id_col].dataType).alias(id_col), kept("text", "ranges").alias("k")).select(id_col, "k.*")
