@@ -105,6 +105,6 @@ def mix_documents(
     described = describe(docs, id_col, text_col, source_col, lang_col).checkpoint()
     chance = inclusion_of(described, exponents)
     same = reduce(lambda a, b: a & b, (F.col(t).eqNullSafe(F.col(f"_{t}")) for t in exponents))
-    return described.join(chance, same).where("draw < _probability").select(
+    return described.join(chance, same).where("draw < _probability and tokens > 0").select(
         F.col("id").alias(id_col), "source", "lang", "topic", "tokens", F.col("_probability").alias("probability")
     )
