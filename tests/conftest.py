@@ -14,7 +14,7 @@ def spark():
 
     session = build_session("local[8]", 8, app="touchline-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="touchline-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-tests-"))
     yield session
 
 

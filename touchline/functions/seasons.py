@@ -10,7 +10,7 @@ _PATH = r"landing/([^/]*)/([^/]*)/"
 
 def season_code_of(path: Column) -> Column:
     """The path segment between ``landing/`` and the next ``/`` (``2223``)."""
-    return F.regexp_extract(path, _PATH, 1)
+    return F.regexp_extract(path, r"landing/([^/]*)/", 1)
 
 
 def league_of(path: Column) -> Column:

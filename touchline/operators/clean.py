@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import date_format_of, parse_match_date
 from touchline.functions.results import layout_of, standard_goal_columns
 from touchline.functions.seasons import league_of, season_code_of, season_label
-from touchline.operators.lookup import bounded
 from touchline.schema import MATCH_COLUMNS
 from touchline.sources.tables import distinct_aliases
 
@@ -61,7 +60,7 @@ def parse_match_dates(latest: DataFrame) -> DataFrame:
 
 def alias_dimension(aliases: DataFrame) -> DataFrame:
     """The alias table once per (league, alias), marked for broadcast if its size allows."""
-    return bounded(distinct_aliases(aliases))
+    return distinct_aliases(aliases)
 
 
 def canonical_teams(df: DataFrame, aliases: DataFrame, columns=("home_team", "away_team"), prepared: bool = False) -> DataFrame:
@@ -156,7 +155,7 @@ def canonical_team_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         .filter(F.col("raw_name").isNotNull())
         .distinct()
     )
-    dim = bounded(distinct_aliases(aliases)).select(
+    dim = distinct_aliases(aliases).select(
         "league", F.col("alias").alias("raw_name"), F.col("team").alias("canonical_alias")
     )
     return names.join(dim, ["league", "raw_name"], "left").select(

@@ -69,6 +69,12 @@ def _medians(sides: DataFrame) -> DataFrame:
     return out
 
 
+def points_and_form(m: DataFrame) -> DataFrame:
+    """Points per game and form of both sides before every match, unfilled, with the league."""
+    sides = TL.sides_to_matches(side_values(timeline_stats(m), parity=False), ["ppg", "form"])
+    return m.select("source_file", "line_no", "league").join(sides, ["source_file", "line_no"], "left")
+
+
 def raw_features(m: DataFrame, parity: bool = False, elo: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Features before filling, plus the per-league fill medians."""
     stats = timeline_stats(m)

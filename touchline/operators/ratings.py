@@ -41,12 +41,13 @@ ELO_SCHEMA = (
 )
 
 
-def team_groups(matches: DataFrame, max_rounds: int = 64) -> DataFrame:
+def team_groups(matches: DataFrame) -> DataFrame:
     """Connected groups of teams within each league: (league, team, grp).
 
     ``grp`` is the smallest team name of the group.  Min-label propagation over
-    the distinct pairings; each round is a join and an aggregate over that
-    small table, and stops as soon as no label changes.
+    the distinct pairings.  After each round every team also takes the label of
+    the team that it is labelled with, so that long chains of opponents need
+    few rounds; the loop ends when no label changes.
     """
     pairs = (
         matches.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
@@ -56,23 +57,17 @@ def team_groups(matches: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = pairs.union(pairs.select("league", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     edges = edges.checkpoint()
     labels = edges.select("league", F.col("a").alias("team")).distinct().withColumn("grp", F.col("team")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("team", "b"), ["league", "b"]).select(
             "league", F.col("a").alias("team"), "grp"
         )
-        updated = (
-            labels.union(offered).groupBy("league", "team").agg(F.min("grp").alias("grp")).checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("grp", "old"), ["league", "team"])
-            .filter(F.col("grp") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        nearer = labels.union(offered).groupBy("league", "team").agg(F.min("grp").alias("grp")).checkpoint()
+        jump = nearer.select("league", F.col("team").alias("grp"), F.col("grp").alias("further"))
+        updated = nearer.join(jump, ["league", "grp"]).select("league", "team", F.col("further").alias("grp")).checkpoint()
+        changed = updated.join(labels.withColumnRenamed("grp", "old"), ["league", "team"]).where("grp != old")
+        if changed.isEmpty():
             return labels
-    raise RuntimeError("team groups did not converge")
+        labels = updated
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

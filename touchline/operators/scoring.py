@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import one_decimal, percent
-from touchline.operators.lookup import bounded
 from touchline.schema import DEFAULT_STRENGTH, FEATURES, MODEL_DISPLAY_NAMES, PLACEHOLDER_BADGE
 
 HOME_BONUS_POINTS = 10
@@ -28,7 +27,7 @@ def argmax_label(p_home: Column, p_draw: Column, p_away: Column) -> Column:
 
 def team_attributes(fixtures: DataFrame, strengths: DataFrame) -> DataFrame:
     """Each side's strength (default 50), badge (default placeholder) and whether it is known."""
-    dim = bounded(strengths.select("league", "team", "strength", "badge_url").dropDuplicates(["league", "team"]))
+    dim = strengths.select("league", "team", "strength", "badge_url").dropDuplicates(["league", "team"])
     out = fixtures
     for side in ("home", "away"):
         d = dim.select(

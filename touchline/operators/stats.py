@@ -205,11 +205,12 @@ def season_cutoffs(ppg: DataFrame, lower: float = 0.33, upper: float = 0.67, min
     )
 
 
-def tier_of(value: Column) -> Column:
+def tier_of(value: Column, slack: float = 0.0) -> Column:
+    """Tier by the cut-offs; values within ``slack`` of one count as reaching it."""
     return (
         F.when(F.col("upper_cut").isNull(), F.lit(None).cast("string"))
-        .when(value >= F.col("upper_cut"), F.lit("top"))
-        .when(value <= F.col("lower_cut"), F.lit("bottom"))
+        .when(value >= F.col("upper_cut") - slack, F.lit("top"))
+        .when(value <= F.col("lower_cut") + slack, F.lit("bottom"))
         .otherwise(F.lit("mid"))
     )
 
@@ -218,7 +219,7 @@ def season_tiers(ppg: DataFrame) -> DataFrame:
     """Each season's teams tagged top, mid or bottom by points per game, with the cut-offs."""
     cuts = season_cutoffs(ppg)
     return ppg.join(cuts, ["league", "season"]).select(
-        "league", "season", "team", "ppg", "lower_cut", "upper_cut", tier_of(F.col("ppg")).alias("tier")
+        "league", "season", "team", "ppg", "lower_cut", "upper_cut", tier_of(F.col("ppg"), slack=1e-9).alias("tier")
     )
 
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, features, ratings, scoring, stats
+from touchline.operators import clean, features, ratings, reports, scoring, stats
 from touchline.operators import selection as SEL
 from touchline.operators import splits as SP
 from touchline.operators import timeline as TL
 from touchline.plans import incremental as INC
 from touchline.plans import modeling
 from touchline.plans.workspace import model_run, workspace
-from touchline.schema import BASE_FEATURES, MATCH_COLUMNS
+from touchline.schema import BASE_FEATURES, FEATURES, MATCH_COLUMNS
 from touchline.session import run_dir
 from touchline.sources.bundle import load_bundle
 from touchline.sources.tables import distinct_requests, playable_requests
@@ -227,13 +227,11 @@ def build_match_features_parity(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def league_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw, _ = features.raw_features(workspace(spark, data_dir).matches(), elo=workspace(spark, data_dir).elo())
-    return stats.league_feature_medians(raw.select("league", "home_ppg", "away_ppg", "home_form", "away_form"))
+    return stats.league_feature_medians(features.points_and_form(workspace(spark, data_dir).matches()))
 
 
 def approx_league_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw, _ = features.raw_features(workspace(spark, data_dir).matches(), elo=workspace(spark, data_dir).elo())
-    return stats.approx_league_feature_medians(raw.select("league", "home_ppg", "away_ppg", "home_form", "away_form"))
+    return stats.approx_league_feature_medians(features.points_and_form(workspace(spark, data_dir).matches()))
 
 
 def league_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,5 +542,34 @@ def refresh_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
             INC.refresh_leagues(spark, f"{state}/clean", f"{state}/features", touched, features.build_match_features)
 
     state = _replay(spark, data_dir, on_batch)
-    cols = features.build_match_features(workspace(spark, data_dir).matches()).columns
-    return spark.read.parquet(f"{state}/features").select(*cols)
+    return spark.read.parquet(f"{state}/features").select(*features.MATCH_HEAD, *FEATURES)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.league_table(_timeline(spark, data_dir))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rating_history(_timeline(spark, data_dir), workspace(spark, data_dir).elo())
+
+
+def fixture_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, data_dir)
+    return reports.fixture_requests_report(ws.table("fixture_requests"), ws.table("team_strengths"))
+
+
+def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, data_dir)
+    return reports.suggest_team_aliases(ws.matches(), ws.table("fixture_requests"), ws.table("team_aliases"))
+
+
+def requested_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.requested_team_history(workspace(spark, data_dir).table("fixture_requests"), _timeline(spark, data_dir))
+
+
+def team_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, data_dir)
+    return reports.team_selection(stats.list_teams(ws.matches()), ws.table("team_strengths"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +23,12 @@ _LOCK = threading.Lock()
 _CACHE: dict[tuple[str, str], "Workspace"] = {}
 
 
-def _stamp(data_dir: str) -> tuple:
-    names = sorted(os.listdir(data_dir)) if os.path.isdir(data_dir) else []
-    return tuple((n, os.path.getmtime(os.path.join(data_dir, n))) for n in names)
+def _stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Names and change times of a folder's entries, on any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    return tuple(sorted((f.getPath().getName(), f.getModificationTime()) for f in found))
 
 
 class Workspace:
@@ -91,8 +93,8 @@ def model_run(ws: "Workspace", settings: dict | None = None):
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """The cached workspace of ``data_dir`` for this session (rebuilt if the folder changed)."""
     apply_defaults(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    stamp = _stamp(data_dir)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    stamp = _stamp(spark, data_dir)
     with _LOCK:
         ws = _CACHE.get(key)
         if ws is None or getattr(ws, "stamp", None) != stamp:

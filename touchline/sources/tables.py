@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def present_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """Column names the stored files of a table actually carry (footer only)."""
-    return spark.read.parquet(table_path(data_dir, name)).columns
+    """Column names the stored files of a table actually carry (footers only, of all files)."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name)).columns
 
 
 def check_required_columns(columns: list[str]) -> None:
