@@ -383,8 +383,8 @@ def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    run = model_run(workspace(spark, data_dir))
-    return run.predictions.filter(F.col("model") == model).select(
+    """The test rows as predicted by one candidate, fitted on its own."""
+    return modeling.train_candidate(workspace(spark, data_dir).features(), model).select(
         "source_file", "line_no", "p_home", "p_draw", "p_away", "prediction"
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -55,17 +56,21 @@ def score(bundle: Bundle, features: DataFrame, keep: list[str], model: str) -> D
     return EV.soft_vote(stacked, weights, keep)
 
 
-def train_and_select(
-    f: DataFrame,
-    out_dir: str,
-    test_size: float = 0.2,
-    seed: int = 42,
-    forest: dict | None = None,
-    boosting: dict | None = None,
-    subsampled: dict | None = None,
-) -> TrainingRun:
-    """The whole model job over a feature table; writes predictions and (if good enough) the bundle."""
-    spark = f.sparkSession
+class TrainingData(NamedTuple):
+    """Scaled train and test rows, with everything that was decided on the way."""
+
+    kept: list[str]
+    params: list[dict]
+    train: DataFrame
+    test: DataFrame
+    candidates_table: DataFrame
+    pruning: DataFrame
+    binary: DataFrame
+    scaling: DataFrame
+
+
+def prepare(f: DataFrame, test_size: float = 0.2, seed: int = 42) -> TrainingData:
+    """Prune, split and scale a feature table; train and test rows are persisted."""
     if f.limit(1).count() == 0:
         raise ValueError("no feature rows to train on")
     cols = list(BASE_FEATURES)
@@ -94,18 +99,38 @@ def train_and_select(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     test = TR.assemble(TR.scaled(test_raw, params, KEY + ["result"]), kept).persist(StorageLevel.MEMORY_AND_DISK)
+    return TrainingData(kept, params, train, test, candidates_table, pruning, binary, scaling)
 
-    jobs = {
-        "random_forest": lambda: TR.fit_forest(train, seed, **(forest or {})),
-        "gradient_boosting": lambda: TR.fit_one_vs_rest(
-            "gradient_boosting", train, {**TR.BOOSTING, **(boosting or {})}, seed
-        ),
-        "xgboost": lambda: TR.fit_one_vs_rest(
-            "xgboost", train, {**TR.SUBSAMPLED_BOOSTING, **(subsampled or {})}, seed
-        ),
-    }
+
+def fit_candidate(name: str, train: DataFrame, seed: int = 42, **settings) -> TR.Candidate:
+    """Fit one of the three candidate models."""
+    if name == "random_forest":
+        return TR.fit_forest(train, seed, **settings)
+    base = TR.BOOSTING if name == "gradient_boosting" else TR.SUBSAMPLED_BOOSTING
+    return TR.fit_one_vs_rest(name, train, {**base, **settings}, seed)
+
+
+def train_candidate(f: DataFrame, name: str, seed: int = 42, **settings) -> DataFrame:
+    """Fit a single candidate and predict the test rows."""
+    data = prepare(f, seed=seed)
+    return TR.predict(fit_candidate(name, data.train, seed, **settings), data.test, KEY + ["result"])
+
+
+def train_and_select(
+    f: DataFrame,
+    out_dir: str,
+    test_size: float = 0.2,
+    seed: int = 42,
+    forest: dict | None = None,
+    boosting: dict | None = None,
+    subsampled: dict | None = None,
+) -> TrainingRun:
+    """The whole model job over a feature table; writes predictions and (if good enough) the bundle."""
+    spark = f.sparkSession
+    kept, params, train, test, candidates_table, pruning, binary, scaling = prepare(f, test_size, seed)
+    settings = {"random_forest": forest, "gradient_boosting": boosting, "xgboost": subsampled}
     with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        futures = {name: pool.submit(fit_candidate, name, train, seed, **(own or {})) for name, own in settings.items()}
         fitted = {name: futures[name].result() for name in CANDIDATE_MODELS}
 
     parts = [TR.predict(fitted[n], test, KEY + ["result"]).withColumn("model", F.lit(n)) for n in CANDIDATE_MODELS]
