@@ -511,9 +511,9 @@ def _replay(spark: SparkSession, data_dir: str, on_batch=None) -> str:
     aliases = clean.alias_dimension(ws.table("team_aliases")).persist()
     state = run_dir(spark, "upsert")
     start = F.lit(UPSERT_START).cast("timestamp")
-    INC.initial_state(spark, state, rows.filter(F.col("loaded_at") < start), aliases)
-    if on_batch is not None:
-        on_batch(state, None)
+    touched = INC.merge_batch(spark, state, rows.filter(F.col("loaded_at") < start), aliases)
+    if on_batch is not None and touched:
+        on_batch(state, touched)
     later = rows.filter(F.col("loaded_at") >= start).withColumn("_day", F.to_date("loaded_at")).persist()
     for day, leagues in INC.load_days(rows, UPSERT_START).items():
         batch = later.filter(F.col("_day") == F.lit(day)).drop("_day")
@@ -528,21 +528,16 @@ def _replay(spark: SparkSession, data_dir: str, on_batch=None) -> str:
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table kept current by daily merges of new and corrected lines."""
     state = _replay(spark, data_dir)
-    return spark.read.parquet(f"{state}/clean").select(*MATCH_COLUMNS)
+    return INC.current_matches(spark, state)
 
 
 def refresh_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table refreshed after every daily merge, rewriting only the touched leagues."""
-    def on_batch(state: str, touched):
-        if touched is None:
-            m = spark.read.parquet(f"{state}/clean").select(*MATCH_COLUMNS)
-            f = features.build_match_features(m).checkpoint()
-            f.write.mode("overwrite").partitionBy("league").parquet(f"{state}/features")
-        else:
-            INC.refresh_leagues(spark, f"{state}/clean", f"{state}/features", touched, features.build_match_features)
+    def on_batch(state: str, touched: list[str]) -> None:
+        INC.refresh_leagues(spark, state, "features", touched, features.build_match_features)
 
     state = _replay(spark, data_dir, on_batch)
-    return spark.read.parquet(f"{state}/features").select(*features.MATCH_HEAD, *FEATURES)
+    return INC.derived_table(spark, state, "features").select(*features.MATCH_HEAD, *FEATURES)
 
 
 # ---------------------------------------------------------------- reports
