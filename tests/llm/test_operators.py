@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -64,6 +65,21 @@ def test_repeated_strings_match_brute_force(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [5, 16, 100])
+def test_merged_transforms_find_later_strings(monkeypatch, length):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1 << 10)
+    rng = random.Random(length)
+    base = bytes(rng.choice(b"ab") for _ in range(150))
+    runs = [base[(a := rng.randrange(100)) : a + rng.randrange(1, 150)] * rng.choice([1, 1, 2]) for _ in range(40)]
+    runs += runs[:3]
+    places = {}
+    for run, data in enumerate(runs):
+        for at in range(len(data) - length + 1):
+            places.setdefault(data[at : at + length], []).append((run, at))
+    found = repeats.later_starts(runs, np.array([[run, 0, 0] for run in range(len(runs))]), length)
+    assert sorted(zip(*found)) == sorted(p for same in places.values() for p in same[1:])
+
+
 def test_rule_counts_match_plain_counts(docs, empty, labels, rows):
     want = Counter()
     for r in rows:

@@ -10,8 +10,9 @@ texts begin to agree or differ, goes to the tasks by name.
 There, shards of runs are sorted into Burrows-Wheeler transforms, which are
 then merged: starting with one shard after the other, each round reads the
 transforms in the present interleaving and deals their symbols stably, which
-orders the interleaving by one more byte.  Rows that stay together for
-``LENGTH`` rounds share a common prefix of that many bytes.
+orders the interleaving by one more symbol.  A symbol is the few bytes before a
+place, not just one, which saves rounds.  Rows that stay together for
+``LENGTH`` bytes share a common prefix of that length.
 """
 
 from __future__ import annotations
@@ -74,34 +75,59 @@ def _recurs(grams: np.ndarray, name: np.ndarray, start: np.ndarray, stop: np.nda
 def transform(symbols: np.ndarray, after: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Sort the rotations of terminated strings within each shard, by prefix doubling; returns their positions."""
     rank = np.unique(shard.astype(np.int64) * 257 + symbols, return_inverse=True)[1]
+    groups = 0
     while True:
         key = rank * len(rank) + rank[after]
         order = np.argsort(key, kind="stable")
         split = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
         rank = np.empty_like(rank)
         rank[order] = split
-        if split[-1] == len(rank) - 1 or (after[after] == after).all():
+        # Equal strings never part, so it also ends when a doubling tells nothing new.
+        if split[-1] in (len(rank) - 1, groups):
             return order
-        after = after[after]
+        groups, after = split[-1], after[after]
+
+
+def contexts(symbols: np.ndarray, before: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The 1, 2, 4, ... bytes before each position, as ordered codes that fit 16 bits.
+
+    Each width comes as the codes and, for each code, whether a string ends in it.
+    """
+    found = [(symbols[before].astype(np.uint16), np.arange(257) == 0)]
+    while 1 << len(found) <= LENGTH:
+        code, ends = found[-1]
+        pair = code[before].astype(np.uint32) << np.uint32(16) | code
+        pairs, wider = np.unique(pair, return_inverse=True)
+        if len(pairs) > 1 << 16:
+            break
+        found.append((wider.astype(np.uint16), ends[pairs >> np.uint32(16)] | ends[pairs & np.uint32(0xFFFF)]))
+        before = before[before]
+    return found
 
 
 def merge(symbols: np.ndarray, before: np.ndarray, shard: np.ndarray, order: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the shards' transforms to ``length`` bytes: all positions in order, and marks where the common prefix is shorter."""
-    last = symbols[before[order]]
+    """Merge the shards' transforms to ``length`` bytes: all positions in order, and marks where the common prefix is shorter.
+
+    A round deals by as many bytes at once as ``contexts`` has codes for.
+    """
     source = shard[order]
-    shards = np.split(last, np.searchsorted(source, np.arange(1, source[-1] + 1)))
+    cuts = np.searchsorted(source, np.arange(1, source[-1] + 1))
     new = np.zeros(len(order), bool)
     new[:1] = True
-    read = np.empty_like(last)
-    for _ in range(length):
-        # Each source's symbols in turn, where the interleaving names it.
-        for k, own in enumerate(shards):
-            read[source == k] = own
-        dealt = np.argsort(read, kind="stable")
-        block = np.cumsum(new, dtype=np.int32)[dealt]
-        read, source = read[dealt], source[dealt]
-        new = np.ones(len(order), bool)
-        new[1:] = (read[1:] != read[:-1]) | (block[1:] != block[:-1]) | (read[1:] == 0)
+    left = length
+    for k, (code, ends) in reversed([*enumerate(contexts(symbols, before))]):
+        rounds, left = divmod(left, 1 << k)
+        shards = np.split(code[order], cuts)
+        read = np.empty_like(code)
+        for _ in range(rounds):
+            # Each source's symbols in turn, where the interleaving names it.
+            for n, own in enumerate(shards):
+                read[source == n] = own
+            dealt = np.argsort(read, kind="stable")
+            block = np.cumsum(new, dtype=np.int32)[dealt]
+            now, source = read[dealt], source[dealt]
+            new = np.ones(len(order), bool)
+            new[1:] = (now[1:] != now[:-1]) | (block[1:] != block[:-1]) | ends[now[1:]]
     row = np.empty_like(order)
     row[np.argsort(source, kind="stable")] = order
     return row, new
