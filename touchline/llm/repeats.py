@@ -74,7 +74,11 @@ def _recurs(grams: np.ndarray, name: np.ndarray, start: np.ndarray, stop: np.nda
 
 def transform(symbols: np.ndarray, after: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Sort the rotations of terminated strings within each shard, by prefix doubling; returns their positions."""
-    rank = np.unique(shard.astype(np.int64) * 257 + symbols, return_inverse=True)[1]
+    # Six symbols fit one key beside the shard, so doubling starts from there.
+    first, at = shard.astype(np.int64), np.arange(len(symbols))
+    for _ in range(6):
+        first, at = first * 257 + symbols[at], after[at]
+    rank, after = np.unique(first, return_inverse=True)[1], at
     groups = 0
     while True:
         key = rank * len(rank) + rank[after]
