@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -183,9 +184,14 @@ def _write_run(run: TrainingRun, out_dir: str) -> None:
 def load_run(spark, out_dir: str) -> TrainingRun | None:
     """A completed training run stored under ``out_dir``, or None if there is none."""
     try:
-        marker = json.loads(spark.read.text(f"{out_dir}/complete").first()["value"])
-    except Exception:  # no completed run stored there
+        written = spark.read.text(f"{out_dir}/complete").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    if written is None:  # the run broke off while it was marked complete
+        return None
+    marker = json.loads(written["value"])
     tables = {n: spark.read.parquet(f"{out_dir}/{n}") for n in ("candidates_table", "pruning", "binary", "scaling", "metrics")}
     return TrainingRun(
         load_bundle(spark, f"{out_dir}/artifacts"),
