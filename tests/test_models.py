@@ -49,3 +49,9 @@ def test_empty_input_is_an_error(spark, sf001):
     f = workspace(spark, sf001).features().limit(0)
     with pytest.raises(ValueError):
         modeling.train_and_select(f, run_dir(spark, "test-empty"), **SMALL)
+
+
+def test_no_stored_run_is_not_an_error(spark, tmp_path):
+    (tmp_path / "broken_off" / "complete").mkdir(parents=True)
+    for folder in ("absent", "broken_off"):
+        assert modeling.load_run(spark, str(tmp_path / folder)) is None
