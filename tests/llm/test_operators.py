@@ -204,6 +204,21 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix_documents(empty, exponents).count() == 0
 
 
+def test_a_tiny_source_is_taken_whole_and_shrinks_nothing(spark):
+    rng = random.Random(8)
+    made = [(i, prose(rng, 40), "en" if i % 3 else "de", "a" if i % 4 else "b") for i in range(800)]
+    exponents = {"source": 0.7, "lang": 0.9, "topic": 1.0}
+    for extra in ([(900, "amber birch", "en", "tiny")], [(900, "amber birch", "en", None)]):
+        found = mixing.mix_documents(frame(spark, made + extra), exponents).collect()
+        assert 0.8 < sum(r.tokens for r in found) / (800 * 40) < 0.9
+        assert [r.probability for r in found if r.doc_id == 900] == [1.0]
+    cells = spark.createDataFrame([("a", "x", 900), ("b", "x", 90), ("b", "y", 10)], "source string, lang string, tokens long")
+    targets = {"source": mixing.tempered_targets(cells, "source", 0.0), "lang": mixing.tempered_targets(cells, "lang", 1.0)}
+    fitted = mixing.rake(cells, targets, 0.5)
+    assert {(r.source, r.lang): round(r.part, 3) for r in fitted.collect()}["b", "x"] == 1.0
+    assert ("source", "b") in {(r.trait, r.value) for r in mixing.shortfalls(fitted, targets).collect()}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, empty, rows):
     found = sharding.assign_shards(docs, 5).collect()
     assert len(found) == len(rows)
