@@ -6,10 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from touchline.llm import components, decontaminate, language, licences, mixing, quality, repeats, rules, sharding, simhash, urlfilter
+from touchline.llm.texts import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, fingerprint string, score double, shard int"
 WORDS = "der die und auf mit amber birch cedar delta ember fjord grove haven inlet jetty knoll larch maple north ocean".split()
@@ -189,6 +191,21 @@ def test_edited_items_are_found(spark, docs, empty):
     assert decontaminate.find_items(empty, bench).count() == 0
 
 
+@pytest.mark.parametrize("size", [16, 20])
+@pytest.mark.parametrize("even", [True, False])
+def test_short_items_edited_to_the_limit_are_found(size, even):
+    rng = random.Random(size)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    made = [[word() for _ in range(size)] for _ in range(1000)]
+    items = decontaminate.Items(list(range(len(made))), [" ".join(m) for m in made], 0.8, 0.99)
+    edits, texts = size // 5, []
+    for m in made:
+        at = [k * (size + 1) // (edits + 1) - 1 for k in range(1, edits + 1)] if even else rng.sample(range(size), edits)
+        texts.append(" ".join([word(), *(word() if k in at else w for k, w in enumerate(m)), *(word() for _ in range(9))]))
+    found = {(row + t, k) for row, part in slices(pa.array(texts)) for t, k, _ in items.find(part)}
+    assert len(found & {(k, k) for k in range(len(made))}) >= 0.99 * len(made)
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     cells = spark.createDataFrame([(s, l, 10 * (i + 1) * (j + 2)) for i, s in enumerate("abc") for j, l in enumerate(["x", "y", None])], "source string, lang string, tokens long")
     targets = {

@@ -11,6 +11,7 @@ documents are read once and never shuffled.
 
 from __future__ import annotations
 
+import functools
 import math
 import pickle
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ MIN_SIMILARITY = 0.8
 RECALL = 0.99
 STEPS = 16
 SAMPLED = 4
+TRIALS = 2000
 BLOCK_BYTES = 1 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -39,15 +41,41 @@ _HOLDS = 1 << 12
 _TURNS = np.random.default_rng(11).integers(0, 1 << 63, (16, STEPS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def measured_recall(samples: int, similarity: float, size: int, even: bool) -> float:
+    """The share of random items of ``size`` words that samples find when words are replaced up to the limit.
+
+    The edits are spread evenly or at random.  Windows of an item overlap and
+    samples share walks, so this is measured rather than multiplied.  Two
+    standard errors are taken off.
+    """
+    rng = np.random.default_rng(5)
+    edits = math.floor((1 - similarity) * size + 1e-9)
+    items, edited = rng.integers(0, 1 << 63, (2, TRIALS, size + STEPS), np.uint64)
+    changed = np.zeros((TRIALS, size + STEPS), bool)
+    # Walks that leave the item meet other words.
+    changed[:, size:] = True
+    at = (np.arange(1, edits + 1) * (size + 1) // (edits + 1) - 1)[None] if even else rng.random((TRIALS, size)).argsort(axis=1)[:, :edits]
+    changed[np.arange(TRIALS)[:, None], at] = True
+    edited = np.where(changed, edited, items)
+    same = _samples(items.ravel(), samples)[0] == _samples(edited.ravel(), samples)[0]
+    found = same.reshape(samples, TRIALS, -1)[:, :, : size - STEPS // 2].any(axis=(0, 2)).mean()
+    return float(found - 2 * math.sqrt(found * (1 - found) / TRIALS))
+
+
+@functools.cache
 def repeats_for(recall: float, similarity: float, shortest: int) -> int:
-    """Samples needed so that an item of ``shortest`` words, edited up to the limit, is found with probability ``recall``.
+    """Samples needed so that items from ``shortest`` words on, edited up to the limit, are found with probability ``recall``.
 
-    A sample of one window surely agrees if none of the words walked over
-    (half as many as steps) was edited, and an item has a window at each word.
+    The hardest items are the shortest, and the next ones that may have one more edit.
     """
-    windows = max(1, shortest - STEPS // 2)
-    one = similarity ** (STEPS // 2)
-    return min(len(_TURNS) * STEPS // SAMPLED, max(4, math.ceil(math.log(1 - recall) / math.log(1 - one) / windows)))
+    limits = {n: math.floor((1 - similarity) * n + 1e-9) for n in range(shortest, 2 * shortest)}
+    sizes = [shortest, *[n for n in limits if limits[n] > limits[shortest]][:1]]
+    strides = STEPS // SAMPLED
+    most = len(_TURNS) * strides
+    for samples in range(strides, most, strides):
+        if all(measured_recall(samples, similarity, n, even) >= recall for n in sizes for even in (True, False)):
+            return samples
+    return most
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
