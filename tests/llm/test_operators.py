@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -300,6 +301,17 @@ def test_licences_are_stated_or_inherited(spark):
     assert licences.scan_licences(files.limit(0)).count() == 0
 
 
+def test_licence_headers_and_full_texts_are_found(spark):
+    forms = licences.long_forms()
+    # Made-up holders and code around the real licence texts.
+    made = [(x, f"Copyright (c) 2020 Ann Example\n\n{t}") for x, t in forms]
+    made += [(x, "\n".join(f"# {line}" for line in textwrap.wrap(t, 70)) + "\nimport os\nprint(os.name)\n" * 50) for x, t in licences.HEADERS]
+    made += [("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("Zlib", "# SPDX-License-Identifier: Zlib"), ("MIT", "MIT License\n\nsome words")]
+    files = spark.createDataFrame([(i, f"d{i}/f", t) for i, (_, t) in enumerate(made)], "doc_id int, path string, text string")
+    found = {r.doc_id: r.licence for r in licences.scan_licences(files).collect()}
+    assert [found[i] for i in range(len(made))] == [x for x, _ in made]
+
+
 def test_pipeline_stages_take_odd_rows(spark, docs, rows, tmp_path):
     import corpus_pipeline
 
