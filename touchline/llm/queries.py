@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontaminate, language, licences, mixing, quality, repeats, rules, sharding, simhash, urlfilter
+from touchline.llm import alignment, decontaminate, language, licences, mixing, quality, repeats, rules, sharding, simhash, urlfilter
 
 SHARDS = 40
 
@@ -83,3 +85,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that occur earlier."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the groups they form."""
+    names = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_texts(_table(spark, folder, "documents"), f"{names}/byte_bpe_50k.json", f"{names}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
