@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import alignment, decontaminate, language, licences, mixing, quality, repeats, rules, sharding, simhash, urlfilter
+from touchline.llm import alignment, decontaminate, language, licences, mixing, quality, repeats, rules, search, sharding, simhash, urlfilter
 
 SHARDS = 40
 
@@ -93,3 +93,8 @@ def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None
     aligned = alignment.align_texts(_table(spark, folder, "documents"), f"{names}/byte_bpe_50k.json", f"{names}/piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
