@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import alignment, decontaminate, language, licences, mixing, quality, repeats, rules, search, sharding, simhash, urlfilter
+from touchline.llm import alignment, decontaminate, jaccard, language, licences, mixing, quality, repeats, rules, search, sharding, simhash, urlfilter
 
 SHARDS = 40
 
@@ -98,3 +98,8 @@ def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that rank highest for each benchmark item."""
     return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share most of their word sequences."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"))
