@@ -180,9 +180,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ones included, have no shingles and stand alone.  Repeated rows each stay;
     rows with a null id take part, and their group is null only if no member has one.
 
-    Equal sets are one.  Each set is first compared with one set of the tiles it
-    is in, the one it meets most often; this already joins most large groups.  Only
-    sets of a tile that are still in different groups are then compared with each other.
+    Equal sets are one.  Each tile has a hub, its set that meets most others, and each
+    set is first compared with the hub it meets most often; this joins the large groups.
+    Only sets of a tile that are still in different groups are then compared with each other.
     """
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "jaccard")
 
@@ -197,13 +197,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Only tiles with different sets matter.
     within = Window.partitionBy("tile")
     met = sets.where("key is not null").select("key", F.explode("tiles").alias("tile")).repartition("tile").distinct()
-    met = met.withColumns({"hub": F.min("key").over(within), "last": F.max("key").over(within)})
-    members = written(met.where("hub != last").drop("last"), "members")
+    met = met.withColumn("n", F.count("*").over(within))
+    members = written(met.where("n > 1"), "members")
     keys = written(members.select("key").distinct(), "keys")
     all_sets = docs.select(text_col).mapInArrow(_contents(words), "key long, shingles array<long>")
     contents = written(all_sets.join(keys, "key", "left_semi").dropDuplicates(["key"]), "contents")
 
-    nearest = members.where("key != hub").groupBy("key", "hub").count().groupBy("key").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    # The set that shares its tiles with most others is the likeliest to be what they are copies of.
+    central = members.join(members.groupBy("key").agg(F.sum("n").alias("met")), "key")
+    hubs = central.groupBy("tile").agg(F.max_by("key", F.struct("met", "key")).alias("hub"))
+    nearest = members.join(hubs, "tile").where("key != hub").groupBy("key", "hub").count().groupBy("key").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
     links = written(similar(nearest.select(F.col("key").alias("a"), F.col("hub").alias("b")), contents, percent), "links-0")
     roots = components(links)
 
