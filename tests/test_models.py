@@ -8,7 +8,7 @@ from touchline.plans.workspace import workspace
 from touchline.session import run_dir
 from touchline.sources.bundle import load_bundle
 
-SMALL = dict(forest={"numTrees": 10, "maxDepth": 6}, boosting={"maxIter": 3}, subsampled={"maxIter": 3})
+SMALL = dict(forest={"trees": 10, "depth": 6}, boosting={"rounds": 3}, subsampled={"rounds": 3})
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,6 @@ from touchline.schema import BASE_FEATURES, CANDIDATE_MODELS
 from touchline.sources.bundle import Bundle, load_bundle, save_bundle
 
 KEY = ["source_file", "line_no"]
-ROWS_PER_PARTITION = 100_000
 
 
 @dataclass
@@ -90,31 +89,15 @@ def prepare(f: DataFrame, test_size: float = 0.2, seed: int = 42) -> TrainingDat
     order = {c: i for i, c in enumerate(kept)}
     params.sort(key=lambda p: order[p["feature"]])
 
-    # Boosting runs hundreds of small jobs: give the training rows about one
-    # partition per ROWS_PER_PARTITION rows so small data does not pay for idle tasks.
-    n_train = train_raw.count()
-    parts = max(1, -(-n_train // ROWS_PER_PARTITION))
-    train = (
-        TR.assemble(TR.scaled(train_raw, params, KEY + ["result"]), kept)
-        .repartition(parts)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    train = TR.assemble(TR.scaled(train_raw, params, KEY + ["result"]), kept).persist(StorageLevel.MEMORY_AND_DISK)
     test = TR.assemble(TR.scaled(test_raw, params, KEY + ["result"]), kept).persist(StorageLevel.MEMORY_AND_DISK)
     return TrainingData(kept, params, train, test, candidates_table, pruning, binary, scaling)
 
 
-def fit_candidate(name: str, train: DataFrame, seed: int = 42, **settings) -> TR.Candidate:
-    """Fit one of the three candidate models."""
-    if name == "random_forest":
-        return TR.fit_forest(train, seed, **settings)
-    base = TR.BOOSTING if name == "gradient_boosting" else TR.SUBSAMPLED_BOOSTING
-    return TR.fit_one_vs_rest(name, train, {**base, **settings}, seed)
-
-
 def train_candidate(f: DataFrame, name: str, seed: int = 42, **settings) -> DataFrame:
     """Fit a single candidate and predict the test rows."""
     data = prepare(f, seed=seed)
-    return TR.predict(fit_candidate(name, data.train, seed, **settings), data.test, KEY + ["result"])
+    return TR.predict(TR.fit_candidate(name, data.train, KEY, seed, **settings), data.test, KEY + ["result"])
 
 
 def train_and_select(
@@ -131,7 +114,7 @@ def train_and_select(
     kept, params, train, test, candidates_table, pruning, binary, scaling = prepare(f, test_size, seed)
     settings = {"random_forest": forest, "gradient_boosting": boosting, "xgboost": subsampled}
     with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = {name: pool.submit(fit_candidate, name, train, seed, **(own or {})) for name, own in settings.items()}
+        futures = {name: pool.submit(TR.fit_candidate, name, train, KEY, seed, **(own or {})) for name, own in settings.items()}
         fitted = {name: futures[name].result() for name in CANDIDATE_MODELS}
 
     parts = [TR.predict(fitted[n], test, KEY + ["result"]).withColumn("model", F.lit(n)) for n in CANDIDATE_MODELS]

@@ -19,6 +19,9 @@ from touchline.session import apply_defaults, run_dir
 from touchline.sources.store import write_table
 from touchline.sources.tables import read_result_rows, read_table
 
+# Raised whenever a change to features or training makes stored models out of date.
+MODEL_VERSION = 2
+
 _LOCK = threading.Lock()
 _CACHE: dict[tuple[str, str], "Workspace"] = {}
 
@@ -77,7 +80,7 @@ def model_run(ws: "Workspace", settings: dict | None = None):
     from touchline.session import shared_dir
 
     settings = settings or {}
-    key = hashlib.sha1(json.dumps([ws.data_dir, ws.stamp, settings], sort_keys=True, default=str).encode()).hexdigest()[:16]
+    key = hashlib.sha1(json.dumps([MODEL_VERSION, ws.data_dir, ws.stamp, settings], sort_keys=True, default=str).encode()).hexdigest()[:16]
     with ws._lock:
         cached = ws._tables.get(("run", key))
         if cached is not None:
