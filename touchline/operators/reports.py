@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ratings import START
+from touchline.operators.scoring import strength_probabilities, team_attributes
 from touchline.operators.timeline import match_sequence, team_window
 from touchline.schema import PLACEHOLDER_BADGE
 
@@ -92,3 +93,62 @@ def team_selection(teams: DataFrame, strengths: DataFrame) -> DataFrame:
     return played.unionByName(default).select(
         "league", "team", F.row_number().over(by_name).alias("position"), F.coalesce("badge_url", F.lit(PLACEHOLDER_BADGE)).alias("badge"), "source"
     )
+
+
+def project_final_table(matches: DataFrame, strengths: DataFrame, season: str, day: str) -> DataFrame:
+    """Points won before ``day`` and those to expect from the season's other matches, by the strengths of both teams.
+
+    Of a match still to play, undated ones included, only its league and teams are used.
+    """
+    rows = matches.where(F.col("season") == season).withColumn("done", F.coalesce(F.col("match_date") < F.lit(day).cast("date"), F.lit(False)))
+    rated = team_attributes(rows, strengths)
+    home, draw, away = strength_probabilities(F.col("home_strength"), F.col("away_strength"))
+
+    def side(venue: str, won: str, chance) -> Column:
+        points = F.when(F.col("result") == won, 3).when(F.col("result") == "D", 1).otherwise(0)
+        return F.struct(F.col(f"{venue}_team").alias("team"), F.when(F.col("done"), points).alias("points"), F.when(~F.col("done"), 3 * chance + draw).alias("expected"))
+
+    teams = rated.select("league", "season", F.inline(F.array(side("home", "H", home), side("away", "A", away)))).where("team is not null")
+    return teams.groupBy("league", "season", "team").agg(
+        F.count("points").alias("played"), F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"), F.count("expected").alias("remaining"),
+        (F.coalesce(F.sum("points"), F.lit(0)) + F.coalesce(F.sum("expected"), F.lit(0.0))).alias("projected_points"),
+    )
+
+
+def contradictory_results(matches: DataFrame, half_times: DataFrame) -> DataFrame:
+    """Played matches that contradict themselves or another match, one row per reason.
+
+    ``score``: the result is not the one the goals give.  ``half_time``: a side
+    had more goals at half-time than at the end.  ``same_team``: a team meets
+    itself.  ``same_day``: a team plays another match that day.
+    """
+    home, away = F.col("home_goals"), F.col("away_goals")
+    implied = F.when(home > away, "H").when(home < away, "A").otherwise("D")
+    goals = lambda text: F.when(F.col(text).rlike("^[0-9]+$"), F.expr(f"try_cast({text} as decimal(38, 0))"))
+    early = half_times.select(*MATCH_LINE, goals("HTHG").alias("_home"), goals("HTAG").alias("_away"))
+    teams = F.array_distinct(F.array("home_team", "away_team"))
+    days = matches.where("match_date is not null").select(*MATCH_LINE, "league", "match_date", F.explode(teams).alias("team")).where("team is not null")
+    busy = days.groupBy("league", "match_date", "team").agg(F.count("*").alias("n")).where("n > 1")
+    twice = days.join(busy, ["league", "match_date", "team"]).select(*MATCH_LINE, F.lit(True).alias("_twice")).distinct()
+    reasons = {
+        "score": F.col("result") != implied,
+        "half_time": F.coalesce(F.col("_home") > home, F.lit(False)) | F.coalesce(F.col("_away") > away, F.lit(False)),
+        "same_team": F.col("home_team") == F.col("away_team"),
+        "same_day": F.col("_twice"),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, reason) for reason, holds in reasons.items())))
+    return matches.join(early, MATCH_LINE, "left").join(twice, MATCH_LINE, "left").select(
+        *MATCH_LINE, F.explode(found).alias("reason"), "league", "match_date", "home_team", "away_team", "home_goals", "away_goals", "result"
+    )
+
+
+def refresh_team_strengths(matches: DataFrame, ratings: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Strengths from 1 to 100 by the latest ratings of the teams of each league's latest season; others keep theirs."""
+    latest = matches.groupBy("league").agg(F.max("season").alias("season"))
+    recent = matches.join(latest, ["league", "season"]).select("league", F.explode(F.array("home_team", "away_team")).alias("team")).where("team is not null").distinct()
+    rated = ratings.join(recent, ["league", "team"], "left_semi")
+    new = rated.select("league", "team", F.least(F.lit(100), F.greatest(F.lit(1), F.floor((F.col("rating") - 1400) / 2 + 0.5))).cast("int").alias("new"))
+    stored = strengths.select("league", "team", F.col("strength").alias("previous"), "badge_url").distinct()
+    return stored.join(new, ["league", "team"], "full").select(
+        "league", "team", F.coalesce("new", "previous").alias("strength"), "previous", "badge_url", F.col("new").isNotNull().alias("rated")
+    )

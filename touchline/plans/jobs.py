@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, features, ratings, reports, scoring, stats
+from touchline.operators import accuracy, clean, evaluation, features, ratings, reports, scoring, stats
 from touchline.operators import selection as SEL
 from touchline.operators import splits as SP
 from touchline.operators import timeline as TL
@@ -568,3 +568,46 @@ def requested_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     return reports.team_selection(stats.list_teams(ws.matches()), ws.table("team_strengths"))
+
+
+def project_final_table(spark: SparkSession, data_dir: str, season: str = "2025-2026", day: str = "2026-01-01") -> DataFrame:
+    ws = workspace(spark, data_dir)
+    return reports.project_final_table(ws.matches(), ws.table("team_strengths"), season, day)
+
+
+def contradictory_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, data_dir)
+    return reports.contradictory_results(ws.matches(), clean.latest_versions(ws.result_rows(), ["HTHG", "HTAG"]))
+
+
+def refresh_team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renewed strengths, written as a table with the columns of ``team_strengths``."""
+    ws = workspace(spark, data_dir)
+    return ws._once("refreshed_strengths", lambda: reports.refresh_team_strengths(ws.matches(), current_team_ratings(spark, data_dir), ws.table("team_strengths")))
+
+
+# ---------------------------------------------------------------- how good the predictions were
+
+
+def grade_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answered request against its match; also writes each league's accuracy."""
+    ws = workspace(spark, data_dir)
+    asked = playable_requests(ws.table("fixture_requests")).select("request_id", "requested_at")
+    graded = ws._once("graded", lambda: accuracy.grade_predictions(fallback_predictions(spark, data_dir).join(asked, "request_id"), ws.matches()))
+    ws._once("graded_accuracy", lambda: accuracy.graded_accuracy(graded))
+    return graded
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every trained model on the test rows."""
+    return evaluation.classification_report(model_run(workspace(spark, data_dir)).predictions)
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accuracy.calibration_report(model_run(workspace(spark, data_dir)).predictions)
+
+
+def compare_with_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, data_dir)
+    odds = clean.latest_versions(ws.result_rows(), ["AvgH", "AvgD", "AvgA"])
+    return accuracy.compare_with_market(model_run(ws).predictions, odds)
