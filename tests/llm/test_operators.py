@@ -282,6 +282,10 @@ def test_languages_of_held_out_texts(spark, docs, empty, rows):
     made = [(i, " ".join(word(l) for _ in range(20)), l) for i in range(80) for l in [("aa", "bb")[i % 2]]]
     found = language.identify_language(spark.createDataFrame(made, "doc_id long, text string, lang string")).where("held_out").collect()
     assert len(found) > 8 and all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in found)
+    # A language whose texts are all too long for a sample is learned from a part of them.
+    long = [(i, "1. " + " ".join([text] * 60) if l == "bb" else text, l) for i, text, l in made]
+    found = language.identify_language(spark.createDataFrame(long, "doc_id long, text string, lang string")).where("held_out").collect()
+    assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in found)
     odd = {r.doc_id: r for r in language.identify_language(docs).collect()}
     assert {odd[i].lang_pred for i in (200, 201, 203)} == {"und"} and all(0 <= r.score <= 1 for r in odd.values())
     assert language.identify_language(empty).count() == 0
@@ -301,6 +305,26 @@ def test_licences_are_stated_or_inherited(spark):
     assert licences.scan_licences(files.limit(0)).count() == 0
 
 
+def test_notices_match_a_plain_cosine(spark):
+    texts = ["Released under the MIT License.", "released, under the mit license today", "All rights reserved by the author.", "the the the MIT"]
+    terms = lambda t: Counter(re.findall(r"[^\W_]+", t.lower()))
+    notices = licences.NOTICES
+    all_texts = {*texts, *(t for _, t in notices)}
+    df = Counter(x for t in all_texts for x in terms(t))
+    weigh = lambda t: {x: n * (np.log((1 + len(all_texts)) / (1 + df[x])) + 1) for x, n in terms(t).items()}
+    norm = lambda v: np.sqrt(sum(w * w for w in v.values()))
+    want = {}
+    for text in texts:
+        a = weigh(text)
+        found = [(round(sum(w * b.get(x, 0) for x, w in a.items()) / norm(a) / norm(b), 9), licence) for licence, b in ((x, weigh(t)) for x, t in notices)]
+        cosine, licence = min(found, key=lambda f: (-f[0], f[1]))
+        if cosine >= 0.5:
+            want[text] = (licence, cosine)
+    frame_ = spark.createDataFrame([(t,) for t in texts], "text string")
+    matched = licences.match_notices(frame_, notices, 0.5).join(frame_.withColumn("key", licences.key_of("text")), "key")
+    assert {r.text: (r.licence, pytest.approx(r.cosine)) for r in matched.collect()} == want
+
+
 def test_licence_headers_and_full_texts_are_found(spark):
     forms = licences.long_forms()
     # Made-up holders and code around the real licence texts.
@@ -318,8 +342,11 @@ def test_pipeline_stages_take_odd_rows(spark, docs, rows, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([(0, "seven invented words that no text holds")], "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    for _, stage in corpus_pipeline.STAGES:
-        out = stage(spark, docs, folder)
-        assert out.count() <= len(rows) and stage(spark, docs.limit(0), folder).count() == 0
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        # Written, as repeated column names only fail then.
+        stage(spark, docs, folder).write.parquet(f"{folder}/out-{k}")
+        out = spark.read.parquet(f"{folder}/out-{k}")
+        assert sorted(out.columns) == sorted(docs.columns) and out.count() <= len(rows)
+        assert stage(spark, docs.limit(0), folder).count() == 0
     copies = corpus_pipeline.keep_one_of_copies(spark, docs, folder)
     assert copies.where("doc_id is not null").count() == copies.where("doc_id is not null").select("doc_id").distinct().count()

@@ -107,10 +107,16 @@ class Parsers:
 
 
 def learn_parsers(docs: DataFrame, text_col: str, lang_col: str, order_col: str) -> Parsers:
-    """Learn from up to ``SAMPLE_TEXTS`` texts of each language, none longer than ``SAMPLE_CHARS``, chosen by a hash of their id."""
-    by = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
+    """Learn from up to ``SAMPLE_TEXTS`` texts of each language, chosen by a hash of their id.
+
+    Texts of up to ``SAMPLE_CHARS`` characters come first.  Where a language has
+    too few, that many characters of longer ones serve too, from their first letter on.
+    """
+    by = Window.partitionBy("lang").orderBy("long", F.xxhash64("id"), "text")
     texts = docs.select(F.col(lang_col).alias("lang"), F.col(order_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
-    usable = texts.where(F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"\p{L}"))
+    long = F.length("text") > SAMPLE_CHARS
+    passage = F.when(long, F.substring(F.regexp_replace("text", r"^\P{L}++", ""), 1, SAMPLE_CHARS)).otherwise(F.col("text"))
+    usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "id", long.alias("long"), passage.alias("text"))
     samples: dict[str, bytes] = {}
     for lang, text in usable.withColumn("n", F.row_number().over(by)).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").select("lang", "text").collect():
         samples[lang] = samples.get(lang, b"") + _letters_only(np.frombuffer(text.encode(), np.uint8)).tobytes() + b" "

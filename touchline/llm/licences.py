@@ -8,9 +8,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from touchline.session import shared_dir
+from touchline.session import run_dir, shared_dir
 
 MIN_COSINE = 0.8
 
@@ -71,33 +70,37 @@ def long_forms() -> list[tuple[str, str]]:
 
 def key_of(text: Column | str) -> Column:
     """Stands for a text, which may be long, in joins and groups."""
-    return F.sha2(F.col(text) if isinstance(text, str) else text, 256)
+    return F.unhex(F.md5(F.col(text) if isinstance(text, str) else text))
 
 
-def _vectors(texts: DataFrame) -> DataFrame:
+def _counts(texts: DataFrame) -> DataFrame:
     """Term counts of a table (text): (key, term, n)."""
     terms = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda t: t != "")
-    return texts.select(key_of("text").alias("key"), F.explode(terms).alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
+    # The key is made before the terms are spread over rows, so each text is hashed once.
+    return texts.select(key_of("text").alias("key"), terms.alias("terms")).select("key", F.explode("terms").alias("term")).groupBy("key", "term").agg(F.count("*").alias("n"))
 
 
 def match_notices(statements: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = MIN_COSINE) -> DataFrame:
     """The licence whose notice is most like each distinct statement, by TF-IDF cosine: (key, licence, cosine).
 
     ``statements`` has a column text; term weights come from all of them.  Ties
-    go to the first licence by name.
+    go to the first licence by name.  The notices are few and stated in code, so they
+    are looked up in memory; only term counts are shuffled.
     """
-    spark = statements.sparkSession
+    spark, out = statements.sparkSession, run_dir(statements.sparkSession, "licences")
     forms = spark.createDataFrame(notices, "licence string, text string")
-    both = _vectors(statements.select("text").union(forms.select("text")).distinct())
-    weight = both.groupBy("term").agg(F.count("*").alias("df"))
-    total = both.agg(F.count_distinct("key").alias("texts"))
-    idf = weight.join(F.broadcast(total)).select("term", (F.log((1 + F.col("texts")) / (1 + F.col("df"))) + 1).alias("idf"))  # one row
-    vectors = both.join(idf, "term").select("key", "term", (F.col("n") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("key")))
-    unit = vectors.select("key", "term", (F.col("w") / norm).alias("w")).checkpoint()
-    known = forms.select("licence", key_of("text").alias("key")).join(unit, "key").select("licence", F.col("key").alias("notice"), "term", F.col("w").alias("v"))
-    alike = unit.join(known, "term").groupBy("key", "licence", "notice").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
-    best = alike.groupBy("key").agg(F.min(F.struct((-F.round("cosine", 9)).alias("off"), "licence")).alias("b"))
+    _counts(statements.select("text").union(forms.select("text")).distinct()).write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    total = counts.select(F.count_distinct("key")).first()[0]
+    idf = counts.groupBy("term").agg((F.log((1 + F.lit(total)) / (1 + F.count("*"))) + 1).alias("idf"))
+    counts.join(idf, "term").select("key", "term", (F.col("n") * F.col("idf")).alias("w")).write.parquet(f"{out}/vectors")
+    vectors = spark.read.parquet(f"{out}/vectors")
+    norms = vectors.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    keyed = F.broadcast(forms.select("licence", key_of("text").alias("key")))
+    known = vectors.join(keyed, "key").join(norms, "key").select("licence", F.col("key").alias("notice"), "term", (F.col("w") / F.col("norm")).alias("v"))
+    alike = vectors.join(F.broadcast(known), "term").groupBy("key", "licence", "notice").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    cosine = F.round(F.col("dot") / F.col("norm"), 9)
+    best = alike.join(norms, "key").groupBy("key").agg(F.min(F.struct((-cosine).alias("off"), "licence")).alias("b"))
     return best.select("key", F.col("b.licence").alias("licence"), (-F.col("b.off")).alias("cosine")).where(F.col("cosine") >= threshold)
 
 
