@@ -45,7 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the wanted mix of sources, languages and topics."""
+    """Sample the documents to the wanted mix of sources, languages and topics.
+
+    Texts without a word, null ones included, leave; repeated rows stay or leave together.
+    """
     described = mixing.describe(docs, "doc_id", "text", "source", "lang")
     chance = mixing.inclusion_of(described, MIX_EXPONENTS)
     text = F.col("d.text")
@@ -56,11 +59,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of every document; equal texts share one, and shards have near equal bytes."""
+    """Add the shard of every document; equal texts share one, and shards have near equal bytes.
+
+    Null texts count as empty ones, repeated rows each stay, and a column
+    ``shard`` that the documents already have is replaced.
+    """
     text = F.col("text")
     sizes = docs.select(sharding.group_of(text).alias("key"), sharding.size_of(text).alias("size"))
     placed = sharding.shard_groups(sizes, SHARDS)
-    return docs.alias("d").join(placed.alias("p"), sharding.group_of(F.col("d.text")) == F.col("p.key")).select("d.*", "p.shard")
+    return docs.drop("shard").alias("d").join(placed.alias("p"), sharding.group_of(F.col("d.text")) == F.col("p.key")).select("d.*", "p.shard")
 
 
 STAGES = [
