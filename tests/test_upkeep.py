@@ -1,11 +1,12 @@
 """Batches of landed lines: corrections, withdrawn results, replays and leagues that lose all matches."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, features
+from touchline.operators import clean, features, ratings
 from touchline.plans import incremental
 from touchline.schema import RESULT_ROWS_SCHEMA
 from touchline.session import run_dir
@@ -59,3 +60,21 @@ def test_features_equal_a_rebuild_also_for_a_league_without_matches(spark, state
     assert kept.collect() == whole.collect()
     assert kept.where(F.col("league") == "L2").count() == 0
     assert kept.count() == 3
+
+
+def test_ratings_continue_from_the_first_change(spark):
+    rng = random.Random(6)
+    teams = ["Ash", "Birch", "Cedar", "Elm", None]
+    made = [(league, line, 1, *rng.sample(teams, 2), rng.randrange(4), rng.randrange(4)) for league in ("L1", "L2", "L3") for line in range(1, 29)]
+    aliases = spark.createDataFrame([], "league string, alias string, team string")
+    matches = lambda lines: clean.clean_matches(_rows(spark, lines), aliases)
+    stored = ratings.rerate(matches(made)).checkpoint()
+    # One league has a corrected score and a withdrawn match, one a new match at the start, one no change.
+    changed = [(*r[:5], 3, 0) if r[:2] == ("L1", 20) else r for r in made if r[:2] not in {("L1", 25), ("L2", 1)}]
+    again = ratings.rerate(matches(changed + [("L2", 1, 2, "Elm", "Ash", 0, 0)]), stored)
+    full = ratings.elo_ratings(matches(changed + [("L2", 1, 2, "Elm", "Ash", 0, 0)]))
+    assert sorted(map(tuple, again.select(*full.columns).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    # Ratings before the first change are taken over, not worked out again.
+    marked = stored.withColumn("home_rating", F.when(F.col("home_rating").isNotNull(), -1.0))
+    rated = [r for r in ratings.rerate(matches(changed), marked).collect() if r.home_rating is not None]
+    assert {(r.league, r.line_no) for r in rated if r.home_rating == -1} == {(r.league, r.line_no) for r in rated if r.league == "L3" or (r.league == "L1" and r.line_no < 20)}

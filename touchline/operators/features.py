@@ -18,6 +18,7 @@ from touchline.operators import stats as S
 from touchline.operators import timeline as TL
 from touchline.operators.ratings import elo_ratings
 from touchline.schema import FEATURES, FILL_CONSTANTS, INT_FEATURES
+from touchline.session import shared_dir
 
 ROLLING = ["form", "goal_diff", "streak", "ewm_08", "momentum"]
 TIER_FORM = ["vs_top", "vs_bottom"]
@@ -55,18 +56,8 @@ def _flag(cond: Column) -> Column:
 
 def _medians(sides: DataFrame) -> DataFrame:
     """League medians of the pre-fill ppg and form, per venue column, from the side rows."""
-    home = sides.filter(F.col("venue") == "home")
-    away = sides.filter(F.col("venue") == "away")
-    parts = [
-        S.median_of_counts(home.select("league", F.col("ppg").alias("home_ppg")), ["league"], "home_ppg"),
-        S.median_of_counts(away.select("league", F.col("ppg").alias("away_ppg")), ["league"], "away_ppg"),
-        S.median_of_counts(home.select("league", F.col("form").cast("double").alias("home_form")), ["league"], "home_form"),
-        S.median_of_counts(away.select("league", F.col("form").cast("double").alias("away_form")), ["league"], "away_form"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "league", "full_outer")
-    return out
+    value = lambda c: F.struct(F.concat("venue", F.lit(f"_{c}")).alias("name"), F.col(c).cast("double").alias("value"))
+    return S.league_medians(sides.select("league", F.inline(F.array(value("ppg"), value("form")))), ["home_ppg", "away_ppg", "home_form", "away_form"])
 
 
 def points_and_form(m: DataFrame) -> DataFrame:
@@ -77,8 +68,9 @@ def points_and_form(m: DataFrame) -> DataFrame:
 
 def raw_features(m: DataFrame, parity: bool = False, elo: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Features before filling, plus the per-league fill medians."""
-    stats = timeline_stats(m)
-    sides = side_values(stats, parity)
+    shared_dir(m.sparkSession)
+    # Both the matches and the medians read the side rows, which take the longest to make.
+    sides = side_values(timeline_stats(m), parity).checkpoint()
     per_match = TL.sides_to_matches(sides, PRIOR + ROLLING + TIER_FORM)
     if elo is None:
         elo = elo_ratings(m)

@@ -61,7 +61,7 @@ def team_groups(matches: DataFrame) -> DataFrame:
         offered = edges.join(labels.withColumnRenamed("team", "b"), ["league", "b"]).select(
             "league", F.col("a").alias("team"), "grp"
         )
-        nearer = labels.union(offered).groupBy("league", "team").agg(F.min("grp").alias("grp")).checkpoint()
+        nearer = labels.union(offered).groupBy("league", "team").agg(F.min("grp").alias("grp"))
         jump = nearer.select("league", F.col("team").alias("grp"), F.col("grp").alias("further"))
         updated = nearer.join(jump, ["league", "grp"]).select("league", "team", F.col("further").alias("grp")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("grp", "old"), ["league", "team"]).where("grp != old")
@@ -83,11 +83,12 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         homes = pdf["home_team"].tolist()
         aways = pdf["away_team"].tolist()
         scores = pdf["score"].tolist()
+        home_start, away_start = pdf["home_start"].tolist(), pdf["away_start"].tolist()
         for i in range(n):
             hk = (leagues[i], homes[i])
             ak = (leagues[i], aways[i])
-            rh = ratings.get(hk, START)
-            ra = ratings.get(ak, START)
+            rh = ratings.get(hk, home_start[i])
+            ra = ratings.get(ak, away_start[i])
             expected = 1.0 / (1.0 + 10.0 ** ((ra - (rh + HOME_BONUS)) / 400.0))
             delta = K_FACTOR * (scores[i] - expected)
             home_pre[i], away_pre[i] = rh, ra
@@ -109,11 +110,13 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def elo_ratings(matches: DataFrame, groups: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+def elo_ratings(
+    matches: DataFrame, groups: DataFrame | None = None, partitions: int | None = None, start: DataFrame | None = None
+) -> DataFrame:
     """Pre-match (``home_rating``, ``away_rating``) and post-match ratings of every match.
 
-    Each team starts at 1500; E = 1 / (1 + 10^((away - (home + 100)) / 400));
-    the home side gains 32 (S - E) and the away side loses as much, S being
+    Each team starts at 1500, or at its rating in ``start`` (league, team, rating).
+    E = 1 / (1 + 10^((away - (home + 100)) / 400)); the home side gains 32 (S - E) and the away side loses as much, S being
     1, 0.5 or 0 for H, D, A.  A row with a null team gets null ratings and
     changes nothing.
     """
@@ -122,16 +125,22 @@ def elo_ratings(matches: DataFrame, groups: DataFrame | None = None, partitions:
         groups = team_groups(matches)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if start is None:
+        start = spark.createDataFrame([], "league string, team string, rating double")
+    begins = lambda side: start.select("league", F.col("team").alias(f"{side}_team"), F.col("rating").alias(f"{side}_start"))
     known = F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
     cols = ["source_file", "line_no", "league", "season", "match_date", "home_team", "away_team", "result"]
     rated = (
         matches.filter(known)
         .select(*cols)
         .join(groups.withColumnRenamed("team", "home_team"), ["league", "home_team"])
+        .join(begins("home"), ["league", "home_team"], "left")
+        .join(begins("away"), ["league", "away_team"], "left")
+        .fillna(START, ["home_start", "away_start"])
         .withColumn("score", F.when(F.col("result") == "H", 1.0).when(F.col("result") == "A", 0.0).otherwise(0.5))
         .repartition(partitions, "league", "grp")
         .sortWithinPartitions("league", "grp", *match_order())
-        .select("source_file", "line_no", "league", "home_team", "away_team", "score")
+        .select("source_file", "line_no", "league", "home_team", "away_team", "score", "home_start", "away_start")
         .mapInPandas(_fold, ELO_SCHEMA)
     )
     unrated = matches.filter(~known).select(
@@ -145,6 +154,36 @@ def elo_ratings(matches: DataFrame, groups: DataFrame | None = None, partitions:
     return rated.unionByName(unrated)
 
 
+# What a match's rating depends on; stored with it, so that changes are seen.
+BASIS = ["source_file", "line_no", "league", "season", "match_date", "home_team", "away_team", "result"]
+
+
+def rerate(matches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Elo ratings of all ``matches``, keeping those of ``stored`` that no change can have touched.
+
+    ``stored`` is an earlier result of this function.  In each league, matches
+    before the first new, changed or withdrawn one keep their ratings, and the
+    others are rated again from where their teams then stood.  The result equals
+    a full rating.
+    """
+    basis = matches.select(*BASIS)
+    if stored is None:
+        return basis.join(elo_ratings(basis).drop("league", "home_team", "away_team"), ["source_file", "line_no"])
+    place = F.struct(F.coalesce("match_date", F.lit("9999-12-31").cast("date")).alias("d"), "season", "source_file", "line_no")
+    before = stored.select(*BASIS)
+    changed = basis.exceptAll(before).union(before.exceptAll(basis))
+    first = changed.groupBy("league").agg(F.min(place).alias("first"))
+    kept = stored.join(first, "league", "left").where(F.col("first").isNull() | (place < F.col("first"))).drop("first")
+    later = basis.join(first, "league").where(place >= F.col("first")).drop("first").checkpoint()
+    stood = kept.select(
+        "league", place.alias("place"),
+        F.inline(F.array(*(F.struct(F.col(f"{v}_team").alias("team"), F.col(f"{v}_after").alias("rating"), F.lit(v).alias("venue")) for v in ("home", "away")))),
+    ).where("team is not null and rating is not null")
+    start = stood.groupBy("league", "team").agg(F.max_by("rating", F.struct("place", F.expr("venue = 'away'"))).alias("rating"))
+    rated = elo_ratings(later, start=start).drop("league", "home_team", "away_team")
+    return kept.unionByName(later.join(rated, ["source_file", "line_no"]))
+
+
 def current_team_ratings(matches: DataFrame, elo: DataFrame) -> DataFrame:
     """Each team's rating after its latest match, matches played and league rank."""
     sides = F.array(

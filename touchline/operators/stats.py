@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.timeline import match_order
+from touchline.session import shared_dir
 
 # Shares used for a result class that never occurs in a league.
 ABSENT_HOME_RATE, ABSENT_AWAY_RATE, ABSENT_DRAW_RATE = 0.45, 0.25, 0.30
@@ -179,30 +180,23 @@ def season_points_per_game(tm: DataFrame) -> DataFrame:
     )
 
 
-def _percentile(sorted_values: Column, n: Column, q: float) -> Column:
-    """Linear-interpolated percentile of a sorted array: v(f) + (q(n-1) - f)(v(f+1) - v(f))."""
-    pos = F.lit(q) * (n - 1)
-    f = F.floor(pos).cast("int")
-    vf = F.element_at(sorted_values, f + 1)
-    vnext = F.element_at(sorted_values, F.least(f + 2, n))
-    return vf + (pos - f) * (vnext - vf)
-
-
 def season_cutoffs(ppg: DataFrame, lower: float = 0.33, upper: float = 0.67, min_teams: int = 3) -> DataFrame:
     """Tier cut-offs per (league, season); null when a season has fewer than three teams.
 
-    A season's teams are few (bounded by the calendar), so their ppg values are
-    gathered and sorted per season.
+    Linear-interpolated percentiles: v(f) + (q(n-1) - f)(v(f+1) - v(f)).  Teams are
+    first counted per distinct value, and the values at both ranks read off the running counts.
     """
-    per = ppg.groupBy("league", "season").agg(F.array_sort(F.collect_list("ppg")).alias("_v"))
-    n = F.size("_v")
-    enough = n >= min_teams
-    return per.select(
-        "league",
-        "season",
-        F.when(enough, _percentile(F.col("_v"), n, lower)).alias("lower_cut"),
-        F.when(enough, _percentile(F.col("_v"), n, upper)).alias("upper_cut"),
+    group = ["league", "season"]
+    by_value = Window.partitionBy(*group).orderBy("ppg")
+    counts = ppg.groupBy(*group, "ppg").agg(F.count("*").alias("_c")).withColumns(
+        {"_to": F.sum("_c").over(by_value), "_n": F.sum("_c").over(Window.partitionBy(*group))}
     )
+    at = lambda rank: F.max(F.when((F.col("_to") - F.col("_c") <= rank) & (rank < F.col("_to")), F.col("ppg")))
+    rank = {name: F.lit(q) * (F.col("_n") - 1) for name, q in (("lower_cut", lower), ("upper_cut", upper))}
+    ends = [f(F.floor(r)).alias(f"{name}_{end}") for name, r in rank.items() for end, f in (("v", at), ("w", lambda k: at(F.least(k + 1, F.col("_n") - 1))))]
+    found = counts.groupBy(*group, "_n").agg(*ends)
+    cut = lambda name: F.col(f"{name}_v") + (rank[name] - F.floor(rank[name])) * (F.col(f"{name}_w") - F.col(f"{name}_v"))
+    return found.select(*group, *(F.when(F.col("_n") >= min_teams, cut(name)).alias(name) for name in rank))
 
 
 def tier_of(value: Column, slack: float = 0.0) -> Column:
@@ -293,13 +287,20 @@ def median_of_counts(values: DataFrame, group: list[str], value: str) -> DataFra
     )
 
 
+def league_medians(values: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact medians of all ``columns`` per league (nulls ignored), from one pass over (league, name, value)."""
+    medians = median_of_counts(values, ["league", "name"], "value")
+    return medians.groupBy("league").agg(*(F.max(F.when(F.col("name") == c, F.col("value_median"))).alias(f"{c}_median") for c in columns))
+
+
 def league_feature_medians(raw_features: DataFrame, columns=("home_ppg", "away_ppg", "home_form", "away_form")) -> DataFrame:
     """Exact per-league medians of the given columns before filling (nulls ignored)."""
-    leagues = raw_features.select("league").distinct()
-    out = leagues
-    for c in columns:
-        out = out.join(median_of_counts(raw_features.select("league", c), ["league"], c), "league", "left")
-    return out.select("league", *[F.col(c + "_median").cast("double").alias(c + "_median") for c in columns])
+    named = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns))
+    shared_dir(raw_features.sparkSession)
+    values = raw_features.select("league", F.inline(named)).checkpoint()
+    # A league without any value keeps its row.
+    marks = values.where("value is null").select("league").distinct()
+    return marks.join(league_medians(values, list(columns)), "league", "full")
 
 
 def approx_league_feature_medians(

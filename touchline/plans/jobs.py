@@ -534,7 +534,8 @@ def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table refreshed after every daily merge, rewriting only the touched leagues."""
     def on_batch(state: str, touched: list[str]) -> None:
-        INC.refresh_leagues(spark, state, "features", touched, features.build_match_features)
+        elo = INC.refresh_ratings(spark, state, touched)
+        INC.refresh_leagues(spark, state, "features", touched, lambda m: features.build_match_features(m, elo=elo))
 
     state = _replay(spark, data_dir, on_batch)
     return INC.derived_table(spark, state, "features").select(*features.MATCH_HEAD, *FEATURES)
