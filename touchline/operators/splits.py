@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import shared_dir
+
 KEY = ["source_file", "line_no"]
 TEST_SHARE = 0.2
 MIN_TEST_DRAW_SHARE = 0.15
@@ -53,14 +55,17 @@ def global_position(f: DataFrame) -> DataFrame:
     )
 
 
-def _eligibility(split: DataFrame) -> DataFrame:
+def _with_eligibility(split: DataFrame) -> DataFrame:
+    """Add whether both parts have rows and the test part enough draws; the split is worked out once and kept."""
+    shared_dir(split.sparkSession)
+    split = split.checkpoint()
     stats = split.agg(
         F.count_if(F.col("split") == "train").alias("_train"),
         F.count_if(F.col("split") == "test").alias("_test"),
         F.count_if((F.col("split") == "test") & (F.col("result") == "D")).alias("_test_d"),
     )
     eligible = (F.col("_train") > 0) & (F.col("_test") > 0) & (F.col("_test_d") / F.col("_test") > MIN_TEST_DRAW_SHARE)
-    return stats.select(F.coalesce(eligible, F.lit(False)).alias("eligible"))
+    return split.withColumn("eligible", F.lit(stats.select(F.coalesce(eligible, F.lit(False))).head()[0]))
 
 
 def chronological_split(f: DataFrame, test_size: float = TEST_SHARE) -> DataFrame:
@@ -70,7 +75,7 @@ def chronological_split(f: DataFrame, test_size: float = TEST_SHARE) -> DataFram
     pos = global_position(base).crossJoin(F.broadcast(n))
     cut = F.floor(F.col("_n") * (1.0 - test_size))
     split = pos.select(*KEY, "result", F.when(F.col("position") < cut, "train").otherwise("test").alias("split"))
-    return split.crossJoin(F.broadcast(_eligibility(split)))
+    return _with_eligibility(split)
 
 
 def seeded_hash(seed: int) -> Column:
@@ -90,14 +95,14 @@ def stratified_split(f: DataFrame, test_size: float = TEST_SHARE, seed: int = 42
     split = ranked.select(
         *KEY, "result", F.when(F.col("_off") + F.col("_rn") < take, "test").otherwise("train").alias("split")
     )
-    return split.crossJoin(F.broadcast(_eligibility(split)))
+    return _with_eligibility(split)
 
 
 def random_split(f: DataFrame, test_size: float = TEST_SHARE, seed: int = 42) -> DataFrame:
     """A seeded split with about ``test_size`` of rows in test (hash threshold)."""
     frac = F.conv(F.substring(seeded_hash(seed), 1, 8), 16, 10).cast("double") / float(16**8)
     split = f.select(*KEY, "result", F.when(frac < test_size, "test").otherwise("train").alias("split"))
-    return split.crossJoin(F.broadcast(_eligibility(split)))
+    return _with_eligibility(split)
 
 
 def split_summary(split: DataFrame, candidate: str) -> DataFrame:
