@@ -176,3 +176,12 @@ def test_empty_tables(spark, docs, files):
     assert search.search(none, items).count() == 0
     assert search.search(docs, items.limit(0)).count() == 0
     assert jaccard.similar_documents(none).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+def test_bitmap_marks_every_key_and_few_others(spark, n):
+    rng = np.random.default_rng(5)
+    keys, others = rng.integers(-(1 << 63), 1 << 63, (2, n), np.int64)
+    known = jaccard.marks(spark.createDataFrame([(int(k),) for k in keys], "key long"))
+    assert jaccard.marked(keys, known).all()
+    assert jaccard.marked(others, known).sum() <= n * 0.1

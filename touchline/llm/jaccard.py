@@ -28,6 +28,9 @@ MIN_PERCENT = 85
 # Parts with fewer shingles say little and bring a set into a tile only where it has many of them.
 FULL = 2
 BITS = 256
+# Bits of one page of Spark's bitmap functions, and the largest bitmap of keys as a power of two (16 MB).
+PAGE_BITS = 1 << 15
+MOST_MARKS = 27
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -139,14 +142,33 @@ def _described(words: int, percent: int, id_col: str):
     return run
 
 
-def _contents(words: int):
-    """Each row's set: key and sorted shingles."""
+def marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap with the place of every key marked: 16 bits a key or more, but never over 16 MB."""
+    bits = 1 << min(max((16 * keys.count()).bit_length(), PAGE_BITS.bit_length() - 1), MOST_MARKS)
+    place = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
+    pages = keys.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    out = np.zeros((bits // PAGE_BITS, PAGE_BITS // 8), np.uint8)
+    for page, found in pages.collect():
+        out[page - 1] = np.frombuffer(found, np.uint8)
+    return out.ravel()
+
+
+def marked(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each key's place is marked: true for every key of the bitmap, and for few others while it has room."""
+    place = keys & (len(known) * 8 - 1)
+    return (known[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _contents(words: int, known: np.ndarray):
+    """Key and sorted shingles of each row's set, without most rows whose key is not ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in slices(batch.column(0)):
                 found, first = shingles(texts, words)
-                yield pa.RecordBatch.from_arrays([pa.array(keys_of(found, first)), _lists(found, first)], ["key", "shingles"])
+                keys = keys_of(found, first)
+                rows = pa.RecordBatch.from_arrays([pa.array(keys), _lists(found, first)], ["key", "shingles"])
+                yield rows.filter(pa.array(marked(keys, known)))
 
     return run
 
@@ -200,7 +222,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met = met.withColumn("n", F.count("*").over(within))
     members = written(met.where("n > 1"), "members")
     keys = written(members.select("key").distinct(), "keys")
-    all_sets = docs.select(text_col).mapInArrow(_contents(words), "key long, shingles array<long>")
+    # The bitmap spares most sets without company the shuffle; the join then decides exactly.
+    all_sets = docs.select(text_col).mapInArrow(_contents(words, marks(keys)), "key long, shingles array<long>")
     contents = written(all_sets.join(keys, "key", "left_semi").dropDuplicates(["key"]), "contents")
 
     # The set that shares its tiles with most others is the likeliest to be what they are copies of.
