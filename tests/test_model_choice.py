@@ -70,6 +70,14 @@ def test_stratified_split_is_exact_and_repeatable(spark):
     assert sorted(first) == sorted(splits.stratified_split(f.repartition(7)).collect())
 
 
+def test_splits_read_the_rows_where_they_lie(spark, tmp_path):
+    spark.createDataFrame(_feature_rows(draws_last=True), SPLIT_SCHEMA).write.parquet(f"{tmp_path}/f")
+    f = spark.read.parquet(f"{tmp_path}/f")
+    for split in (splits.chronological_split(f), splits.stratified_split(f), splits.choose_split(f)[1]):
+        assert sorted(split.inputFiles()) == sorted(f.inputFiles())
+        assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("draws_last,chosen", [(True, "chronological"), (False, "stratified")])
 def test_split_with_more_draws_to_test_is_chosen(spark, draws_last, chosen):
     table, split = splits.choose_split(spark.createDataFrame(_feature_rows(draws_last), SPLIT_SCHEMA))
