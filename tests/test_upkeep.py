@@ -78,3 +78,17 @@ def test_ratings_continue_from_the_first_change(spark):
     marked = stored.withColumn("home_rating", F.when(F.col("home_rating").isNotNull(), -1.0))
     rated = [r for r in ratings.rerate(matches(changed), marked).collect() if r.home_rating is not None]
     assert {(r.league, r.line_no) for r in rated if r.home_rating == -1} == {(r.league, r.line_no) for r in rated if r.league == "L3" or (r.league == "L1" and r.line_no < 20)}
+
+
+def test_a_batch_leaves_other_seasons_of_its_league_alone(spark):
+    folder = run_dir(spark, "upkeep-test")
+    aliases = clean.alias_dimension(spark.createDataFrame([], "league string, alias string, team string"))
+    now = _rows(spark, [("L1", 1, 1, "Ash", "Birch", 2, 0)])
+    earlier = now.withColumn("source_file", F.lit("landing/2425/L1/L1.csv"))
+    stored = lambda: {r.season: r.path for r in incremental.stored_lines(spark, folder).select("season", F.input_file_name().alias("path")).collect()}
+    incremental.merge_batch(spark, folder, now.union(earlier), aliases)
+    before = stored()
+    assert incremental.merge_batch(spark, folder, _rows(spark, [("L1", 2, 2, "Birch", "Ash", 1, 1)]), aliases) == ["L1"]
+    after = stored()
+    assert after["2024-2025"] == before["2024-2025"] and after["2025-2026"] != before["2025-2026"]
+    assert incremental.current_matches(spark, folder).count() == 3
