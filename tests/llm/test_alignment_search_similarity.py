@@ -185,3 +185,13 @@ def test_bitmap_marks_every_key_and_few_others(spark, n):
     known = jaccard.marks(spark.createDataFrame([(int(k),) for k in keys], "key long"))
     assert jaccard.marked(keys, known).all()
     assert jaccard.marked(others, known).sum() <= n * 0.1
+
+
+def test_sets_that_share_many_tiles_are_paired_about_once(spark):
+    rng = np.random.default_rng(5)
+    # Made-up sets 0 to 9 in 60 tiles, each in about two thirds of them; set 10 meets only set 0, in the last tile.
+    met = [(tile, key) for tile in range(60) for key in range(10) if rng.random() < 0.66] + [(60, 0), (60, 10)]
+    rows = spark.createDataFrame([(t, k, k % 5 if k < 10 else 5, 100, 0, 0, 0, 0) for t, k in met], "tile long, key long, root long, n_shingles long, s0 long, s1 long, s2 long, s3 long")
+    found = [tuple(r) for r in jaccard.close_pairs(jaccard.with_earlier(rows), 85).collect()]
+    assert {*found} == {(a, b) for b in range(10) for a in range(b) if a % 5 != b % 5} | {(0, 10)}
+    assert len(found) < 2 * len({*found})

@@ -28,6 +28,8 @@ MIN_PERCENT = 85
 # Parts with fewer shingles say little and bring a set into a tile only where it has many of them.
 FULL = 2
 BITS = 256
+# Tiles that a set remembers to tell whom it has met before.
+EARLIER = 8
 # Bits of one page of Spark's bitmap functions, and the largest bitmap of keys as a power of two (16 MB).
 PAGE_BITS = 1 << 15
 MOST_MARKS = 27
@@ -194,6 +196,26 @@ def similar(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("same") * 100 >= (F.col("n") + F.col("m") - F.col("same")) * percent).select("a", "b")
 
 
+def with_earlier(met: DataFrame) -> DataFrame:
+    """Add to each row (tile, key) the tiles just before it among those of its set."""
+    window = Window.partitionBy("key").orderBy("tile").rowsBetween(-EARLIER, -1)
+    return met.withColumn("earlier", F.collect_list("tile").over(window))
+
+
+def close_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of keys that share a tile, have different roots, and may have the similarity by size and signature.
+
+    Sets that are much alike share most of their tiles.  A tile leaves out the pairs that also
+    met in one of the ``earlier`` tiles of both, so most pairs come once, and none is lost.
+    """
+    a, b = met.alias("a"), met.alias("b")
+    size = F.col("a.n_shingles") + F.col("b.n_shingles")
+    differ = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(BITS // 64)), F.lit(0))
+    close = F.greatest(differ, F.abs(F.col("a.n_shingles") - F.col("b.n_shingles"))) * (100 + percent) <= size * (100 - percent)
+    apart = (F.col("a.tile") == F.col("b.tile")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, apart & close & ~F.arrays_overlap("a.earlier", "b.earlier")).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union, directly or through others.
 
@@ -238,13 +260,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = signed.join(roots, signed["key"] == roots["node"], "left").select(*signed.columns, F.coalesce("root", "key").alias("root"))
     rest = members.select("tile", "key").join(placed, "key")
     rest = rest.withColumns({"least": F.min("root").over(within), "last": F.max("root").over(within)})
-    rest = written(rest.where("least != last").drop("least", "last"), "rest")
-    a, b = rest.alias("a"), rest.alias("b")
-    size = F.col("a.n_shingles") + F.col("b.n_shingles")
-    differ = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(BITS // 64)), F.lit(0))
-    close = F.greatest(differ, F.abs(F.col("a.n_shingles") - F.col("b.n_shingles"))) * (100 + percent) <= size * (100 - percent)
-    apart = (F.col("a.tile") == F.col("b.tile")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
-    pairs = a.join(b, apart & close).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    rest = written(with_earlier(rest.where("least != last").drop("least", "last")), "rest")
+    pairs = close_pairs(rest, percent).distinct()
     links = written(similar(pairs, contents, percent), "links-1").union(links)
 
     roots = components(links).withColumnRenamed("node", "key")
