@@ -25,11 +25,31 @@ def test_features_of_a_league_of_two_circles(two_circles):
             assert row[name] == pytest.approx(expected[row["source_file"], row["line_no"]][name], abs=1e-9), name
 
 
-def test_features_are_joined_where_the_matches_lie(spark, two_circles):
+JOBS = {
+    "features": lambda m: features.raw_features(m)[0],
+    "features, positional": lambda m: features.raw_features(m, parity=True)[0],
+    "positional form": features.attach_team_features_parity,
+    "points and form": features.points_and_form,
+}
+
+
+def plan_without_broadcasts(spark, job, m):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = features.raw_features(two_circles)[0]._jdf.queryExecution().executedPlan().toString()
+        return job(m)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert plan.count("Exchange hashpartitioning(source_file") == 2  # the matches and their ratings
+
+
+def test_features_are_joined_where_the_matches_lie(spark, two_circles):
+    plan = plan_without_broadcasts(spark, JOBS["features"], two_circles)
+    assert plan.count("Exchange hashpartitioning(source_file") == 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_timelines_are_dealt_out_by_circle_alone(spark, two_circles, name):
+    plan = plan_without_broadcasts(spark, JOBS[name], two_circles)
+    # Neither lines nor sides of matches are dealt out again; standings are, by league, season and team.
+    assert "hashpartitioning(source_file" not in plan and "venue_no" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
+    assert "REPARTITION_BY_COL" in plan
