@@ -30,6 +30,7 @@ JOBS = {
     "features, positional": lambda m: features.raw_features(m, parity=True)[0],
     "positional form": features.attach_team_features_parity,
     "points and form": features.points_and_form,
+    "form against tiers": features.form_vs_tier,
 }
 
 
