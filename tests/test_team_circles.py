@@ -4,7 +4,8 @@ import pytest
 
 import league
 from plain_features import match_features
-from touchline.operators import features
+from touchline.operators import features, ratings, reports
+from touchline.operators.timeline import team_matches
 from touchline.schema import FEATURES
 
 
@@ -54,3 +55,13 @@ def test_timelines_are_dealt_out_by_circle_alone(spark, two_circles, name):
     # Neither lines nor sides of matches are dealt out again; standings are, by league, season and team.
     assert "hashpartitioning(source_file" not in plan and "venue_no" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_rating_history_of_a_league_of_two_circles(spark, two_circles):
+    elo, groups = ratings.elo_ratings(two_circles), ratings.team_groups(two_circles)
+    columns = [*features.LINE, "home_rating", "away_rating", "home_after", "away_after"]
+    played, rated = features.deal_out(two_circles, groups, features.PLAYED), features.deal_out(elo, groups, columns)
+    history = lambda m, e: reports.rating_history(team_matches(m), e)
+    found, expected = features.of_leagues(history(played, rated)), history(two_circles, elo)
+    assert sorted(map(tuple, found.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    assert "hashpartitioning(source_file" not in plan_without_broadcasts(spark, lambda m: history(m, rated), played)

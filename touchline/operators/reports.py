@@ -29,13 +29,14 @@ def league_table(timeline: DataFrame) -> DataFrame:
 def rating_history(timeline: DataFrame, elo: DataFrame) -> DataFrame:
     """Every team's rating after each match and the change it brought.
 
-    A match without a known opponent is not rated: the rating stays.
+    A match without a known opponent is not rated: the rating stays.  Where both
+    tables are dealt out by league, nothing is shuffled.
     """
     side = lambda venue: F.struct(F.lit(venue).alias("venue"), F.col(f"{venue}_rating").alias("before"), F.col(f"{venue}_after").alias("after"))
-    rated = elo.select(*MATCH_LINE, F.inline(F.array(side("home"), side("away"))))
+    rated = elo.select("league", *MATCH_LINE, F.inline(F.array(side("home"), side("away"))))
     known = F.col("opponent").isNotNull()
     so_far = team_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = match_sequence(timeline).join(rated, [*MATCH_LINE, "venue"], "left")
+    joined = match_sequence(timeline).join(rated, ["league", *MATCH_LINE, "venue"], "left")
     return joined.withColumns(
         {
             "rating": F.coalesce(F.last(F.when(known, F.col("after")), ignorenulls=True).over(so_far), F.lit(START)),
